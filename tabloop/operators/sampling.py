@@ -56,3 +56,15 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
     n1 = counts.select(F.sum(F.when(F.col(label) == 1, F.col("rows")))).scalar()
     return counts.select(label, "rows", (n / (c * F.col("rows"))).cast("double").alias("weight"),
                          F.try_divide(n0.cast("double"), n1.cast("double")).alias("neg_pos_ratio"))
+
+
+def stratified_split_folds(df: DataFrame, key: str, label: str | None, test_size: float = 0.25, k: int = 5,
+                           seed: int = 42, split: str = "split", fold: str = "fold") -> DataFrame:
+    """A stratified holdout and stratified folds of the remaining rows from one
+    seeded ranking: the first ceil(test_size x n_c) rows of each class are the
+    holdout, the rest get folds 0..k-1 by position."""
+    r = _ranked(df, key, label, seed)
+    cut = F.ceil(F.col("_size") * test_size)
+    return r.withColumn(split, F.when(F.col("_rank") <= cut, F.lit("holdout")).otherwise(F.lit("train"))) \
+        .withColumn(fold, F.when(F.col("_rank") > cut, ((F.col("_rank") - cut - 1) % k).cast("int"))) \
+        .drop("_h", "_rank", "_size")
