@@ -61,9 +61,9 @@ CLASSIFIERS: dict[str, Callable[..., object]] = {
 
 REGRESSORS: dict[str, Callable[..., object]] = {
     "linear": lambda **p: LinearRegression(regParam=p.get("regParam", 0.0), elasticNetParam=0.0, solver="normal"),
-    "forest": lambda **p: RandomForestRegressor(numTrees=p.get("numTrees", 60), maxDepth=p.get("maxDepth", 8),
+    "forest": lambda **p: RandomForestRegressor(numTrees=p.get("numTrees", 40), maxDepth=p.get("maxDepth", 8),
                                                 seed=p.get("seed", 42)),
-    "gbt": lambda **p: GBTRegressor(maxIter=p.get("maxIter", 60), maxDepth=p.get("maxDepth", 4),
+    "gbt": lambda **p: GBTRegressor(maxIter=p.get("maxIter", 30), maxDepth=p.get("maxDepth", 4),
                                     stepSize=p.get("stepSize", 0.1), lossType=p.get("lossType", "absolute"),
                                     seed=p.get("seed", 42)),
 }
