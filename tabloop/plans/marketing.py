@@ -510,3 +510,30 @@ select band, count(*) as buyers, count(*) filter (where target = 1) as positives
        round_even(count(*) filter (where target = 1) / count(*), 3) * 100 as rate
 from b group by band
 """
+
+
+# --------------------------------------------------------------------------- label spellings
+
+def similar_values(values: DataFrame, col: str, min_ratio: float = 95.0) -> DataFrame:
+    """Pairs a < b of distinct values whose LCS ratio is at least ``min_ratio``.
+
+    A high ratio bounds the length ratio, so candidates come from an equi-join
+    on length: each value lists the lengths a partner may have. Only those
+    candidate pairs reach the exact ratio, computed in Arrow batches.
+    """
+    from tabloop.functions.similarity import lcs_ratio, max_length_for_ratio
+    factor = max_length_for_ratio(min_ratio)
+    distinct = values.select(F.col(col).alias("v")).filter(F.col("v").isNotNull()).distinct() \
+        .withColumn("len", F.length("v"))
+    wanted = distinct.select(F.col("v").alias("value_a"), F.explode(F.sequence(
+        F.col("len"), F.floor(F.col("len") * factor).cast("int"))).alias("len"))
+    partners = distinct.select(F.col("v").alias("value_b"), "len")
+    cands = wanted.join(partners, "len").filter(F.col("value_a") != F.col("value_b"))
+    pairs = cands.select(F.least("value_a", "value_b").alias("value_a"), F.greatest("value_a", "value_b")
+                         .alias("value_b")).distinct()
+    return pairs.withColumn("ratio", lcs_ratio(F.col("value_a"), F.col("value_b"))) \
+        .filter(F.col("ratio") >= min_ratio)
+
+
+def event_label_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar_values(read_table(spark, data_dir, "messages").select("event"), "event", 95.0)
