@@ -205,3 +205,4 @@ def row_totals(cols: list[str]) -> tuple[Column, Column]:
     total = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0.0)) for c in cols])
     count = reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in cols])
     return total, count
+

@@ -321,24 +321,35 @@ CLIENT_PURCHASE_FEATURES_SQL = _purchase_features_sql()
 
 def message_features(messages: DataFrame) -> DataFrame:
     """One row per messaged client: reach, event mix per channel, favourite
-    event and a duplicate-based spam flag. Counts include duplicate rows."""
+    event and a duplicate-based spam flag. Counts include duplicate rows.
+
+    Exact copies are collapsed first into (row, multiplicity); the counts,
+    dates and action mix are plain sums over that, the favourite event comes
+    from per-(client, event) totals, and each distinct count is its own
+    two-stage aggregate over (client, value) pairs. The per-client results are
+    joined on client_id. This avoids one wide expanded aggregation with many
+    distinct counts, which is several times slower.
+    """
     m = normalize_events(messages)
-    actions = [
-        F.count_if((F.col("channel") == ch) & (F.col("event") == ev)).alias(f"actions_{ch}_{ev}")
-        for ch, ev in ACTION_PAIRS
-    ]
-    agg = m.groupBy("client_id").agg(
-        F.count_distinct("bulk_campaign_id").alias("bulk_campaigns"),
-        F.count_distinct("message_id").alias("messages"),
-        F.count_distinct("event").alias("events"),
-        F.count_distinct("channel").alias("channels"),
+    rows = m.groupBy(*MESSAGE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    actions = [F.sum(F.when((F.col("channel") == ch) & (F.col("event") == ev), F.col("_n")).otherwise(0))
+               .cast("bigint").alias(f"actions_{ch}_{ev}") for ch, ev in ACTION_PAIRS]
+    base = rows.groupBy("client_id").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        F.mode("event", True).alias("pop_event"),
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*MESSAGE_COLUMNS))).alias("dup_count"),
-        *actions)
-    return agg.withColumn("spam_factor", (F.col("dup_count") >= 2).cast("int")).select(
-        "client_id", "bulk_campaigns", "messages", "events", "channels", "first_date", "last_date",
-        "pop_event", "dup_count", "spam_factor", *[f"actions_{ch}_{ev}" for ch, ev in ACTION_PAIRS])
+        (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("dup_count"), *actions)
+    pop = rows.groupBy("client_id", "event").agg(F.sum("_n").alias("_k")) \
+        .groupBy("client_id").agg(F.min_by("event", F.struct(-F.col("_k"), F.col("event"))).alias("pop_event"))
+    out = base.join(pop, "client_id", "left")
+    for col, name in (("bulk_campaign_id", "bulk_campaigns"), ("message_id", "messages"), ("event", "events"),
+                      ("channel", "channels")):
+        counts = m.select("client_id", col).filter(F.col(col).isNotNull()).distinct() \
+            .groupBy("client_id").agg(F.count(F.lit(1)).alias(name))
+        out = out.join(counts, "client_id", "left")
+    return out.select(
+        "client_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                       for c in ("bulk_campaigns", "messages", "events", "channels")],
+        "first_date", "last_date", "pop_event", "dup_count",
+        (F.col("dup_count") >= 2).cast("int").alias("spam_factor"), *[f"actions_{ch}_{ev}" for ch, ev in ACTION_PAIRS])
 
 
 def client_message_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,10 +441,14 @@ def response_features(messages: DataFrame, purchases: DataFrame, days: int = 30)
     more rows than any other.
     """
     m = normalize_events(messages)
-    msg = m.groupBy("client_id").agg(
-        F.count_distinct(F.when(F.col("event") == "send", F.col("message_id"))).alias("sends"),
-        F.count_distinct(F.when(F.col("event") == "open", F.col("message_id"))).alias("opens"),
-        F.count_distinct(F.when(F.col("event") == "click", F.col("message_id"))).alias("clicks"))
+    msg_events = m.select("client_id", "message_id", "event").filter(F.col("message_id").isNotNull()) \
+        .filter(F.col("event").isin("send", "open", "click")).distinct()
+    msg = m.select("client_id").distinct().join(
+        msg_events.groupBy("client_id").agg(
+            F.count_if(F.col("event") == "send").alias("sends"), F.count_if(F.col("event") == "open").alias("opens"),
+            F.count_if(F.col("event") == "click").alias("clicks")), "client_id", "left") \
+        .select("client_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                               for c in ("sends", "opens", "clicks")])
     covered = (m.filter(F.col("event") == "send").select("client_id", F.col("date").alias("s")).distinct()
                .select("client_id", F.explode(F.sequence(F.col("s"), F.date_add("s", days))).alias("date"))
                .distinct())
