@@ -112,3 +112,88 @@ def repair_values(df: DataFrame, rules: list[tuple[str, Column, Column]]) -> Dat
     for col, cond, value in rules:
         df = df.withColumn(col, F.when(cond, value).otherwise(F.col(col)))
     return df
+
+
+NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+
+
+def select_by_role(df: DataFrame, role: str, max_levels: int = 20, keep: list[str] | None = None) -> list[str]:
+    """Column names by role: 'numeric', 'text', 'binary_text' (two values),
+    'multi_text' (more), 'discrete' (numeric with at most ``max_levels``
+    values) or 'continuous'. Distinct counts come from one aggregation."""
+    fields = [f for f in df.schema.fields if keep is None or f.name in keep]
+    numeric = [f.name for f in fields if isinstance(f.dataType, NUMERIC_TYPES)]
+    text = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
+    if role == "numeric":
+        return numeric
+    if role == "text":
+        return text
+    cols = text if role in ("binary_text", "multi_text") else numeric
+    if not cols:
+        return []
+    counts = df.agg(*[F.count_distinct(c).alias(c) for c in cols]).first().asDict()
+    if role == "binary_text":
+        return [c for c in cols if counts[c] == 2]
+    if role == "multi_text":
+        return [c for c in cols if counts[c] > 2]
+    if role == "discrete":
+        return [c for c in cols if counts[c] <= max_levels]
+    return [c for c in cols if counts[c] > max_levels]
+
+
+def filter_rows(df: DataFrame, ranges: dict[str, tuple] | None = None, include: dict[str, list] | None = None,
+                exclude: dict[str, list] | None = None, not_null: list[str] | None = None,
+                expr: str | None = None) -> DataFrame:
+    """Inclusive ranges (None leaves a side open), value lists to keep or drop,
+    required columns and a SQL condition."""
+    cond = F.lit(True)
+    for c, (lo, hi) in (ranges or {}).items():
+        if lo is not None:
+            cond = cond & (F.col(c) >= lo)
+        if hi is not None:
+            cond = cond & (F.col(c) <= hi)
+    for c, vals in (include or {}).items():
+        cond = cond & F.col(c).isin(vals)
+    for c, vals in (exclude or {}).items():
+        cond = cond & ~F.coalesce(F.col(c).isin(vals), F.lit(False))
+    for c in not_null or []:
+        cond = cond & F.col(c).isNotNull()
+    if expr:
+        cond = cond & F.expr(expr)
+    return df.filter(cond)
+
+
+def coerce_types(df: DataFrame, types: dict[str, str], date_format: str | None = None) -> DataFrame:
+    """Casts that never fail: bad values become null; floats to integers truncate."""
+    out = {}
+    for c, t in types.items():
+        src = df.schema[c].dataType
+        if t in ("int", "bigint", "smallint", "tinyint") and isinstance(src, (T.FloatType, T.DoubleType)):
+            out[c] = F.when(F.col(c).isNotNull(), F.floor(F.abs(F.col(c))) * F.signum(F.col(c))).try_cast(t)
+        elif t in ("timestamp", "timestamp_ntz") and isinstance(src, T.StringType):
+            out[c] = (F.try_to_timestamp(F.col(c), F.lit(date_format)) if date_format
+                      else F.try_to_timestamp(F.col(c))).cast(t)
+        elif t == "date" and isinstance(src, T.StringType):
+            out[c] = F.try_to_timestamp(F.col(c), F.lit(date_format or "yyyy-MM-dd")).cast("date")
+        else:
+            out[c] = F.col(c).try_cast(t)
+    return df.withColumns(out)
+
+
+def unparseable_values(df: DataFrame, col: str, dtype: str = "double") -> DataFrame:
+    """Distinct non-null values of ``col`` that do not parse as ``dtype``, with their row counts."""
+    return df.filter(F.col(col).isNotNull() & F.col(col).try_cast(dtype).isNull()) \
+        .groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def check_data(df: DataFrame, style: str = "snake", lower_text: bool = False,
+               dedupe: bool = True) -> dict[str, DataFrame]:
+    """Clean names and text, drop exact copies, and return the clean frame with
+    its missing-value report and description (all lazy DataFrames)."""
+    from tabloop.operators.profile import describe, missing_report
+    clean = normalize_strings(normalize_columns(df, style), lower=lower_text)
+    if dedupe:
+        clean = clean.distinct()
+    numeric = [f.name for f in clean.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
+    return {"clean": clean, "missing": missing_report(clean),
+            "duplicates": duplicate_report(df), "describe": describe(clean, numeric) if numeric else None}

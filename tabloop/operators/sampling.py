@@ -68,3 +68,15 @@ def stratified_split_folds(df: DataFrame, key: str, label: str | None, test_size
     return r.withColumn(split, F.when(F.col("_rank") <= cut, F.lit("holdout")).otherwise(F.lit("train"))) \
         .withColumn(fold, F.when(F.col("_rank") > cut, ((F.col("_rank") - cut - 1) % k).cast("int"))) \
         .drop("_h", "_rank", "_size")
+
+
+def oversample(df: DataFrame, key: str, label: str, seed: int = 42) -> DataFrame:
+    """Repeat rows of the smaller classes up to the largest class size M: every
+    row ceil-or-floor M / n_c times (the extra copy to the first rows by a
+    seeded rank), so each class ends with exactly M rows."""
+    r = _ranked(df, key, label, seed)
+    m = df.groupBy(label).count().select(F.max("count")).scalar()
+    base = F.floor(m / F.col("_size"))
+    extra = F.when(F.col("_rank") <= m - base * F.col("_size"), 1).otherwise(0)
+    copies = (base + extra).cast("int")
+    return r.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_h", "_rank", "_size")
