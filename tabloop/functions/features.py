@@ -56,7 +56,9 @@ def cut(col: Column | str, edges: list[float], include_lowest: bool = False) ->
 
 def qcut_edges(df: DataFrame, col: str, q: int) -> list[float]:
     """Exact interpolated quantile edges 0, 1/q, ..., 1 (q + 1 numbers)."""
-    return list(df.select(F.percentile(col, [i / q for i in range(q + 1)])).first()[0] or [])
+    from tabloop.operators.quantiles import quantiles
+    row = quantiles(df, col, [i / q for i in range(q + 1)]).first()
+    return [v for v in row] if row is not None else []
 
 
 def equal_width_edges(df: DataFrame, col: str, bins: int) -> list[float]:

@@ -22,6 +22,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabloop.operators.quantiles import quantiles
+
 
 class _RobustParams(HasInputCols, HasOutputCols):
     fitFilter = Param(Params._dummy(), "fitFilter", "SQL condition selecting the fit rows ('' = all)",
@@ -45,16 +47,15 @@ class RobustMinMaxScaler(Estimator, _RobustParams, DefaultParamsReadable, Defaul
     def _fit(self, df: DataFrame) -> "RobustMinMaxModel":
         cols = self.getInputCols()
         rows = df.filter(self.getOrDefault("fitFilter")) if self.getOrDefault("fitFilter") else df
-        aggs = []
-        for i, c in enumerate(cols):
-            x = F.col(c).cast("double")
-            aggs += [F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.min(x).alias(f"lo{i}"),
-                     F.max(x).alias(f"hi{i}")]
-        row = rows.agg(*aggs).first()
+        long = rows.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "_col", "_v")
+        quarts = {r["_col"]: (r.q0, r.q1, r.q2) for r in quantiles(long, "_v", [0.25, 0.5, 0.75], ["_col"]).collect()}
+        ends = {r["_col"]: (r.lo, r.hi) for r in long.groupBy("_col").agg(F.min("_v").alias("lo"),
+                                                                        F.max("_v").alias("hi")).collect()}
         stats = {}
-        for i, c in enumerate(cols):
-            q1, med, q3 = row[f"q{i}"] or [None, None, None]
-            stats[c] = {"q1": q1, "median": med, "q3": q3, "min": row[f"lo{i}"], "max": row[f"hi{i}"]}
+        for c in cols:
+            q1, med, q3 = quarts.get(c, (None, None, None))
+            lo, hi = ends.get(c, (None, None))
+            stats[c] = {"q1": q1, "median": med, "q3": q3, "min": lo, "max": hi}
         model = RobustMinMaxModel(inputCols=cols, outputCols=self.getOutputCols(), clip=self.getOrDefault("clip"),
                                   stats=json.dumps(stats))
         return model

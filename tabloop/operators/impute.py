@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabloop.operators.quantiles import quantiles
 from tabloop.session import ensure_checkpoint_dir
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -30,7 +31,7 @@ def group_medians(df: DataFrame, col: str, by: list[str], name: str = "_median")
     keyed = df
     for k in by:
         keyed = keyed.filter(F.col(k).isNotNull())
-    return keyed.groupBy(*by).agg(F.median(col).alias(name))
+    return quantiles(keyed, col, [0.5], by).withColumnRenamed("q0", name)
 
 
 def fill_group_median(df: DataFrame, col: str, by: list[str], out: str | None = None) -> DataFrame:
@@ -63,8 +64,8 @@ def fill_cascade(df: DataFrame, col: str, keys: list[str], out: str = "filled",
             med = group_medians(df, out, by)
             df = df.join(med, on=by, how="left")
         else:
-            overall = df.select(F.median(out)).scalar()
-            df = df.withColumn("_median", overall)
+            overall = quantiles(df, out, [0.5]).first()[0]
+            df = df.withColumn("_median", F.lit(overall).cast("double"))
         fill = F.col(out).isNull() & F.col("_median").isNotNull()
         df = df.withColumn(level_col, F.when(fill, F.lit(i)).otherwise(F.col(level_col))) \
             .withColumn(out, F.coalesce(F.col(out), F.col("_median"))).drop("_median")
@@ -76,8 +77,11 @@ def fill_cascade(df: DataFrame, col: str, keys: list[str], out: str = "filled",
 
 def fill_statistic(df: DataFrame, col: str, stat: str = "median") -> DataFrame:
     """Fill nulls with the column's maximum, minimum, mean or exact median."""
-    agg = {"median": F.median, "max": F.max, "min": F.min, "mean": F.avg}[stat](col)
-    return df.withColumn(col, F.coalesce(F.col(col), df.select(agg).scalar()))
+    if stat == "median":
+        value = F.lit(quantiles(df, col, [0.5]).first()[0]).cast(df.schema[col].dataType)
+    else:
+        value = df.select({"max": F.max, "min": F.min, "mean": F.avg}[stat](col)).scalar()
+    return df.withColumn(col, F.coalesce(F.col(col), value))
 
 
 def fill_by_rule(df: DataFrame, col: str, by: str, values: dict) -> DataFrame:

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloop.operators.quantiles import quantiles
+
 
 def _long(df: DataFrame, cols: list[str], by: list[str], name: str = "column_name",
           value: str = "value") -> DataFrame:
@@ -86,20 +88,20 @@ def describe(df: DataFrame, cols: list[str], by: list[str] | None = None,
     long = _long(df, cols, by)
     agg = long.groupBy(*by, "column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.percentile("value", list(percentiles)).alias("_p"),
-        F.max("value").alias("max"))
+        F.min("value").alias("min"), F.max("value").alias("max"))
     names = [f"p{int(round(p * 100))}" for p in percentiles]
-    return agg.select(*by, "column_name", "count", "mean", "std", "min",
-                      *[F.get(F.col("_p"), i).alias(n) for i, n in enumerate(names)], "max")
+    q = quantiles(long, "value", list(percentiles), [*by, "column_name"])
+    return agg.join(q, [*by, "column_name"], "left").select(
+        *by, "column_name", "count", "mean", "std", "min",
+        *[F.col(f"q{i}").alias(n) for i, n in enumerate(names)], "max")
 
 
 def box_stats(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
     """Quartiles, IQR, 1.5 x IQR fences and the count of values outside them."""
     by = by or []
     long = _long(df, cols, by)
-    q = long.groupBy(*by, "column_name").agg(F.percentile("value", [0.25, 0.5, 0.75]).alias("_q")) \
-        .select(*by, "column_name", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"),
-                F.get("_q", 2).alias("q3"))
+    q = quantiles(long, "value", [0.25, 0.5, 0.75], [*by, "column_name"]) \
+        .select(*by, "column_name", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")) \
         .withColumn("lower_fence", F.col("q1") - 1.5 * F.col("iqr")) \
         .withColumn("upper_fence", F.col("q3") + 1.5 * F.col("iqr"))

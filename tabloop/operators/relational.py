@@ -178,5 +178,8 @@ def top_k(df: DataFrame, k: int, order: list[tuple[str, bool]], by: list[str] |
 
 def top_groups(df: DataFrame, by: str, k: int, value: str) -> DataFrame:
     """Median of ``value`` in the ``k`` most frequent groups (ties by the group value)."""
-    stats = df.groupBy(by).agg(F.count(F.lit(1)).alias("rows"), F.median(value).alias(f"median_{value}"))
-    return stats.orderBy(F.desc("rows"), F.asc(by)).limit(k)
+    from tabloop.operators.quantiles import quantiles
+    top = df.groupBy(by).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), F.asc(by)).limit(k)
+    chosen = df.join(F.broadcast(top.select(by)), by)
+    med = quantiles(chosen, value, [0.5], [by]).withColumnRenamed("q0", f"median_{value}")
+    return top.join(med, by, "left").orderBy(F.desc("rows"), F.asc(by))

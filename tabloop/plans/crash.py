@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabloop.operators.impute import fill_cascade, fill_group_median
 from tabloop.operators.profile import column_profile, top_values
+from tabloop.operators.quantiles import quantiles
 from tabloop.session import shared_path
 from tabloop.sources.store import input_fingerprint, materialize
 from tabloop.sources.tables import PROJECT_TABLES, read_table, register_tables, table_path
@@ -206,9 +207,11 @@ def top_county_premiums(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     c, p = _tables(spark, data_dir, "collisions", "parties")
     joined = p.select("case_id", "insurance_premium").join(
         c.select("case_id", "county_location").filter(F.col("county_location").isNotNull()), "case_id")
-    per_county = joined.groupBy("county_location").agg(
-        F.count(F.lit(1)).alias("parties"), F.median("insurance_premium").alias("median_premium"))
-    return per_county.orderBy(F.desc("parties"), F.asc("county_location")).limit(k)
+    top = joined.groupBy("county_location").agg(F.count(F.lit(1)).alias("parties")) \
+        .orderBy(F.desc("parties"), F.asc("county_location")).limit(k)
+    chosen = joined.join(F.broadcast(top.select("county_location")), "county_location")
+    medians = quantiles(chosen, "insurance_premium", [0.5], ["county_location"]).withColumnRenamed("q0", "median_premium")
+    return top.join(medians, "county_location", "left").select("county_location", "parties", "median_premium")
 
 
 TOP_COUNTY_PREMIUMS_SQL = """

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabloop.functions.lists import first_code, is_digit_code, last_code, list_literal_elements
 from tabloop.operators.clean import duplicate_report, strip_ws
+from tabloop.operators.quantiles import quantiles
 from tabloop.session import shared_path
 from tabloop.sources.store import input_fingerprint, materialize
 from tabloop.sources.tables import read_table, table_path
@@ -184,11 +185,11 @@ where not regexp_full_match(element, '[0-9]+') group by element
 
 def price_quantile_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = read_table(spark, data_dir, "purchases")
-    cutoff = purchases.select(F.percentile("price", 0.99).alias("c"))
+    cutoff = F.lit(quantiles(purchases, "price", [0.99]).first()[0]).cast("double")
     return purchases.agg(
-        cutoff.scalar().alias("cutoff"),
-        F.count_if(F.col("price") <= cutoff.scalar()).alias("rows_kept"),
-        F.count_if(~(F.col("price") <= cutoff.scalar()) | F.col("price").isNull()).alias("rows_dropped"))
+        cutoff.alias("cutoff"),
+        F.count_if(F.col("price") <= cutoff).alias("rows_kept"),
+        F.count_if(~(F.col("price") <= cutoff) | F.col("price").isNull()).alias("rows_dropped"))
 
 
 PRICE_QUANTILE_TRIM_SQL = """

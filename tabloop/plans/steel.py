@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabloop.operators.profile import row_totals, safe_corr, sparse_columns
+from tabloop.operators.quantiles import quantiles
 from tabloop.session import shared_path
 from tabloop.sources.store import input_fingerprint, materialize
 from tabloop.sources.tables import BULK_COLUMNS, read_table, table_path
@@ -309,15 +310,18 @@ def quantile_bins(df: DataFrame, col: str, target: str, q: int = 10) -> DataFram
     first also holding its lower edge."""
     probs = [i / q for i in range(q + 1)]
     # q + 1 numbers: the edges are sized by the parameter, not by the data
-    values = sorted(set(df.select(F.percentile(col, probs)).first()[0] or []))
+    row = quantiles(df, col, probs).first()
+    values = sorted({v for v in row if v is not None}) if row is not None else []
     edges = F.array(*[F.lit(float(v)) for v in values])
     below = F.size(F.filter(edges, lambda e: e < F.col(col)))
     binned = df.filter(F.col(col).isNotNull()).withColumn("bin", F.greatest(below - 1, F.lit(0)).cast("int")) \
         .withColumn("_edges", edges)
-    return binned.groupBy("bin").agg(
+    stats = binned.groupBy("bin").agg(
         F.first(F.get("_edges", F.col("bin"))).alias("lo"), F.first(F.get("_edges", F.col("bin") + 1)).alias("hi"),
-        F.count(F.lit(1)).alias("heats"), F.avg(target).alias(f"mean_{target}"),
-        F.median(target).alias(f"median_{target}"), F.sum(target).alias(f"sum_{target}"))
+        F.count(F.lit(1)).alias("heats"), F.avg(target).alias(f"mean_{target}"), F.sum(target).alias(f"sum_{target}"))
+    medians = quantiles(binned, target, [0.5], ["bin"]).withColumnRenamed("q0", f"median_{target}")
+    return stats.join(medians, "bin", "left").select("bin", "lo", "hi", "heats", f"mean_{target}",
+                                                     f"median_{target}", f"sum_{target}")
 
 
 def temperature_by_duration_decile(spark: SparkSession, data_dir: str) -> DataFrame:

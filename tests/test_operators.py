@@ -241,3 +241,18 @@ def test_feature_expressions(spark):
     assert [r.c for r in got] == [0, None, None]
     assert got[0].n == pytest.approx(9.7) and got[1].n == 12.0
     assert got[0].f == "а b" and got[2].k == "home" and got[0].k == "auto"
+
+
+def test_quantiles_both_methods_match_numpy(spark):
+    from tabloop.operators.quantiles import quantiles
+    rnd = random.Random(0)
+    rows = [(rnd.choice(["a", "b", None]), rnd.choice([None, float(rnd.randint(0, 50)), rnd.random()]))
+            for _ in range(3000)] + [("c", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0, 0.1, 0.25, 0.5, 0.99, 1]
+    for method in ("aggregate", "ranks"):
+        got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in quantiles(df, "v", probs, ["g"], method=method)
+               .collect()}
+        for g in {r[0] for r in rows}:
+            vals = [v for k, v in rows if k == g and v is not None]
+            assert np.allclose(got[g], np.quantile(vals, probs))
