@@ -90,12 +90,28 @@ def daily_rollup(cleaned: DataFrame, by_channel: bool = False) -> DataFrame:
         F.count_distinct("client_id").alias("clients"))
 
 
+def daily_rollup_raw(messages: DataFrame, by_channel: bool = False) -> DataFrame:
+    """``daily_rollup`` of the cleaned log, computed from the raw log in two
+    shuffles instead of three: within a (day, campaign, event[, channel]) key,
+    distinct rows of a client are its distinct (message, channel, created_at)
+    values, so copies are dropped by that per-client distinct count and the
+    key totals are plain sums over clients."""
+    keys = ["date", "bulk_campaign_id", "event"] + (["channel"] if by_channel else [])
+    m = normalize_events(messages)
+    if by_channel:
+        m = m.filter(F.col("channel").isNotNull())
+    per_client = m.groupBy(*keys, "client_id").agg(
+        F.count_distinct(F.struct("message_id", "channel", "created_at")).alias("_rows"))
+    return per_client.groupBy(*keys).agg(F.sum("_rows").cast("bigint").alias("events"),
+                                         F.count(F.lit(1)).alias("clients"))
+
+
 def campaign_daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_rollup(clean_message_log(read_table(spark, data_dir, "messages")))
+    return daily_rollup_raw(read_table(spark, data_dir, "messages"))
 
 
 def campaign_channel_daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_rollup(clean_message_log(read_table(spark, data_dir, "messages")), by_channel=True)
+    return daily_rollup_raw(read_table(spark, data_dir, "messages"), by_channel=True)
 
 
 _CLEAN_CTE = r"""
