@@ -25,12 +25,14 @@ def quantiles_by_aggregate(df: DataFrame, col: str, probs: list[float], by: list
     return agg.select(*by, *[F.get("_q", i).alias(f"q{i}") for i in range(len(probs))])
 
 
-def quantiles_by_ranks(df: DataFrame, col: str, probs: list[float], by: list[str]) -> DataFrame:
+def quantiles_by_ranks(df: DataFrame, col: str, probs: list[float], by: list[str],
+                       single_task_rows: int | None = None) -> DataFrame:
     """Quantiles from value counts ranked by range-partitioned running sums."""
     v = F.col(col).cast("double")
     counts = df.filter(v.isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     sizes = counts.groupBy(*by).agg(F.sum("_c").alias("_n"))
-    cum = ordered_cumsum(counts, [F.col("_v").asc()], ["_c"], by=by or None)
+    extra = {} if single_task_rows is None else {"single_task_rows": single_task_rows}
+    cum = ordered_cumsum(counts, [F.col("_v").asc()], ["_c"], by=by or None, **extra)
     if by:
         s = sizes.select(*[F.col(b).alias(f"_s_{b}") for b in by], "_n")
         cond = [F.col(b).eqNullSafe(F.col(f"_s_{b}")) for b in by]
@@ -54,13 +56,19 @@ def quantiles_by_ranks(df: DataFrame, col: str, probs: list[float], by: list[str
     return wide.toDF(*by, *[f"q{i}" for i in range(len(probs))])
 
 
+def quantile_method(df: DataFrame, col: str, by: list[str], max_distinct: int = MAX_DISTINCT_PER_GROUP) -> str:
+    """'aggregate' when every group's (approximate) distinct count is within
+    ``max_distinct``, else 'ranks'."""
+    widest = df.groupBy(*by).agg(F.approx_count_distinct(col, 0.05).alias("_d")).select(F.max("_d")).first()[0]
+    return "aggregate" if (widest or 0) <= max_distinct else "ranks"
+
+
 def quantiles(df: DataFrame, col: str, probs: list[float], by: list[str] | None = None,
               max_distinct: int = MAX_DISTINCT_PER_GROUP, method: str | None = None) -> DataFrame:
     """Exact interpolated quantiles ``q0, q1, ...`` of ``col`` per group (nulls ignored)."""
     by = by or []
     if method is None:
-        widest = df.groupBy(*by).agg(F.approx_count_distinct(col, 0.05).alias("_d")).select(F.max("_d")).first()[0]
-        method = "aggregate" if (widest or 0) <= max_distinct else "ranks"
+        method = quantile_method(df, col, by, max_distinct)
     if method == "aggregate":
         return quantiles_by_aggregate(df, col, probs, by)
     return quantiles_by_ranks(df, col, probs, by)

@@ -26,16 +26,26 @@ def seeded_hash(seed: int, *cols: str | Column) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
+# at most this many rows are ordered by a plain window (one task per group)
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def ordered_cumsum(df: DataFrame, order: list[Column], sum_cols: list[str], by: list[str] | None = None,
-                   partitions: int | None = None, suffix: str = "_cum") -> DataFrame:
+                   partitions: int | None = None, suffix: str = "_cum",
+                   single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``<col><suffix>``: the running sum of each ``sum_cols`` column in
     ``order`` (within ``by`` groups), current row included.
 
     ``order`` must make rows unique within a group for the result to be
-    deterministic; add a key column as the last tie breaker.
+    deterministic; add a key column as the last tie breaker. When the input is
+    checked to hold at most ``single_task_rows`` rows, a plain window does it;
+    beyond that the range-partitioned path below keeps every task bounded.
     """
     by = by or []
     spark = df.sparkSession
+    if single_task_rows and df.limit(single_task_rows + 1).count() <= single_task_rows:
+        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({f"{c}{suffix}": F.sum(F.coalesce(F.col(c), F.lit(0))).over(w) for c in sum_cols})
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_key = [F.col(c).asc_nulls_first() for c in by] + order
     ensure_checkpoint_dir(spark)
@@ -95,10 +105,11 @@ def ordered_cumsum(df: DataFrame, order: list[Column], sum_cols: list[str], by:
         .drop("_pid", *[f"_l_{c}" for c in sum_cols], *[f"_o_{c}" for c in sum_cols])
 
 
-def row_numbers(df: DataFrame, order: list[Column], by: list[str] | None = None, name: str = "row_number") -> DataFrame:
+def row_numbers(df: DataFrame, order: list[Column], by: list[str] | None = None, name: str = "row_number",
+                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """1-based position of each row in ``order`` (within ``by`` groups), computed
-    without a single-task window."""
-    out = ordered_cumsum(df.withColumn("_one", F.lit(1)), order, ["_one"], by=by)
+    without a single-task window beyond ``single_task_rows`` rows."""
+    out = ordered_cumsum(df.withColumn("_one", F.lit(1)), order, ["_one"], by=by, single_task_rows=single_task_rows)
     return out.withColumn(name, F.col("_one_cum").cast("long")).drop("_one", "_one_cum")
 
 

@@ -24,11 +24,13 @@ from tabloop.operators.sequence import ordered_cumsum, row_numbers, top_k_per_gr
 from tabloop.operators.stats import ols_by_group
 
 
-def test_ordered_cumsum_matches_python(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
+def test_ordered_cumsum_matches_python(spark, single_task_rows):
     rnd = random.Random(1)
     rows = [(i, rnd.choice([None, "a", "b", "c"]), rnd.randint(0, 5)) for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, g string, v long")
-    got = {r.id: r.v_cum for r in ordered_cumsum(df, [F.col("v").desc(), F.col("id")], ["v"], by=["g"]).collect()}
+    got = {r.id: r.v_cum for r in ordered_cumsum(df, [F.col("v").desc(), F.col("id")], ["v"], by=["g"],
+                                                 single_task_rows=single_task_rows).collect()}
     for g in {r[1] for r in rows}:
         members = sorted([r for r in rows if r[1] == g], key=lambda r: (-r[2], r[0]))
         total = 0
@@ -39,7 +41,7 @@ def test_ordered_cumsum_matches_python(spark):
 
 def test_row_numbers_global(spark):
     df = spark.range(0, 500).withColumn("k", (F.col("id") * 7919) % 500)
-    got = row_numbers(df, [F.col("k")]).select("k", "row_number").collect()
+    got = row_numbers(df, [F.col("k")], single_task_rows=0).select("k", "row_number").collect()
     assert all(r.row_number == r.k + 1 for r in got)
 
 
@@ -250,9 +252,11 @@ def test_quantiles_both_methods_match_numpy(spark):
             for _ in range(3000)] + [("c", 1.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0, 0.1, 0.25, 0.5, 0.99, 1]
-    for method in ("aggregate", "ranks"):
-        got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in quantiles(df, "v", probs, ["g"], method=method)
-               .collect()}
+    from tabloop.operators.quantiles import quantiles_by_ranks
+    for method in ("aggregate", "ranks", "partitioned"):
+        out = quantiles_by_ranks(df, "v", probs, ["g"], single_task_rows=0) if method == "partitioned" else \
+            quantiles(df, "v", probs, ["g"], method=method)
+        got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in out.collect()}
         for g in {r[0] for r in rows}:
             vals = [v for k, v in rows if k == g and v is not None]
             assert np.allclose(got[g], np.quantile(vals, probs))
