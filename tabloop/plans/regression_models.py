@@ -39,7 +39,7 @@ def heat_split(features: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame
 
 def heat_temperature_regressor(features: DataFrame, seed: int = 42, folds: int = 3
                                ) -> tuple[DataFrame, dict, PipelineModel]:
-    """Linear and boosted-tree candidates tuned by cross-validated MAE on the
+    """Linear and random-forest candidates tuned by cross-validated MAE on the
     training heats; the best setting is refit and scored on the holdout."""
     split = heat_split(features, folds=folds, seed=seed).cache()
     train = split.filter("split = 'train'")
@@ -48,9 +48,9 @@ def heat_temperature_regressor(features: DataFrame, seed: int = 42, folds: int =
     featurizer = Pipeline(stages=stages).fit(train)
     assembled = featurizer.transform(train).select("final_temp", "fold", "features").cache()
     linear = REGRESSORS["linear"]().setLabelCol("final_temp").setFeaturesCol("features")
-    gbt = REGRESSORS["gbt"](seed=seed).setLabelCol("final_temp").setFeaturesCol("features")
+    forest = REGRESSORS["forest"](seed=seed, numTrees=100).setLabelCol("final_temp").setFeaturesCol("features")
     candidates = [(linear, ParamGridBuilder().addGrid(linear.regParam, [0.0, 0.1, 1.0]).build()),
-                  (gbt, ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).build())]
+                  (forest, ParamGridBuilder().addGrid(forest.maxDepth, [6, 10]).build())]
     board = []
     for est, grid in candidates:
         cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=_mae("final_temp"), numFolds=folds,

@@ -46,10 +46,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="tabloop-ckpt-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    # spark.checkpoint.dir cannot change in a running session; the checkpoint
+    # folder set here is what getCheckpointDir reports from now on
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tabloop-ckpt-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
