@@ -1,4 +1,4 @@
-"""Pipeline stages with the reference semantics Spark's built-ins lack.
+"""Pipeline stages with semantics Spark's built-ins lack.
 
 - ``RobustMinMaxScaler``: robust scaling with exact interpolated quartiles
   (Spark's RobustScaler is approximate), then min-max scaling that maps a
