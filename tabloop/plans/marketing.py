@@ -452,10 +452,11 @@ def response_features(messages: DataFrame, purchases: DataFrame, days: int = 30)
     """Open and click rates of sent messages, orders within ``days`` after a send,
     and the share of lines in the client's favourite top-level category.
 
-    The time-range condition becomes an equi-join: each client's distinct send
-    dates expand to the days they cover, which is bounded by the calendar, not
-    by the number of sends, so a client that receives every campaign adds no
-    more rows than any other.
+    The time-range condition becomes an equi-join: each order expands to the
+    ``days + 1`` dates a qualifying send could have, and is kept when one of
+    them is a send date of the client. The expansion is bounded by the window
+    and by the orders, not by the sends, so a client that receives every
+    campaign adds no rows at all.
     """
     m = normalize_events(messages)
     msg_events = m.select("client_id", "message_id", "event").filter(F.col("message_id").isNotNull()) \
@@ -466,11 +467,11 @@ def response_features(messages: DataFrame, purchases: DataFrame, days: int = 30)
             F.count_if(F.col("event") == "click").alias("clicks")), "client_id", "left") \
         .select("client_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                for c in ("sends", "opens", "clicks")])
-    covered = (m.filter(F.col("event") == "send").select("client_id", F.col("date").alias("s")).distinct()
-               .select("client_id", F.explode(F.sequence(F.col("s"), F.date_add("s", days))).alias("date"))
-               .distinct())
+    send_days = m.filter(F.col("event") == "send").select("client_id", "date").distinct()
     orders = purchases.select("client_id", "message_id", "date").distinct()
-    within = orders.join(covered, ["client_id", "date"], "left_semi") \
+    candidates = orders.select("client_id", "message_id",
+                               F.explode(F.sequence(F.date_sub("date", days), F.col("date"))).alias("date"))
+    within = candidates.join(send_days, ["client_id", "date"], "left_semi") \
         .groupBy("client_id").agg(F.count_distinct("message_id").alias("orders_within_30d"))
     codes = with_category_codes(purchases).groupBy("client_id", "first_code").agg(F.count(F.lit(1)).alias("n"))
     share = codes.groupBy("client_id").agg((F.max("n") / F.sum("n")).alias("top_category_share"))
