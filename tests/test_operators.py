@@ -260,3 +260,23 @@ def test_quantiles_both_methods_match_numpy(spark):
         for g in {r[0] for r in rows}:
             vals = [v for k, v in rows if k == g and v is not None]
             assert np.allclose(got[g], np.quantile(vals, probs))
+
+
+def test_permutation_shapley_adds_up(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import RandomForestClassifier
+
+    from tabloop.ml.models import feature_stages
+    from tabloop.plans.crash_models import permutation_shapley
+    rnd = random.Random(4)
+    rows = [(i, rnd.random(), rnd.choice(["u", "v", None]), rnd.randint(0, 3), float(rnd.random() > 0.5))
+            for i in range(120)]
+    df = spark.createDataFrame(rows, "id long, a double, c string, n int, y double")
+    stages, _ = feature_stages(["a", "n"], ["c"])
+    model = Pipeline(stages=[*stages, RandomForestClassifier(labelCol="y", numTrees=5, seed=1)]).fit(df)
+    checks = permutation_shapley(model, df.select("id", "a", "c", "n"), ["a", "c", "n"], "id", permutations=3,
+                                 details=True).collect()
+    assert len(checks) == 360
+    assert all(abs(r.total - (r.f_own - r.f_background)) < 1e-9 for r in checks)
+    attrs = permutation_shapley(model, df.select("id", "a", "c", "n"), ["a", "c", "n"], "id", permutations=3)
+    assert attrs.count() == 360 and {r.feature for r in attrs.select("feature").distinct().collect()} == {"a", "c", "n"}
