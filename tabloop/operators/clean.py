@@ -197,3 +197,23 @@ def check_data(df: DataFrame, style: str = "snake", lower_text: bool = False,
     numeric = [f.name for f in clean.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
     return {"clean": clean, "missing": missing_report(clean),
             "duplicates": duplicate_report(df), "describe": describe(clean, numeric) if numeric else None}
+
+
+def repair_by_ratio(df: DataFrame, col: str, basis: str) -> DataFrame:
+    """A negative ``col`` becomes basis x (mean(basis) / mean(col) - 1), means over all rows as given."""
+    k = df.select((F.avg(basis) / F.avg(col) - 1).alias("k")).scalar()
+    return df.withColumn(col, F.when(F.col(col) < 0, F.col(basis) * k).otherwise(F.col(col)))
+
+
+def trim_quantiles(df: DataFrame, cols: list[str], q: float = 0.99, sequential: bool = False) -> DataFrame:
+    """Keep rows whose values are at most the q-quantile of each column (nulls
+    stay); cut-offs are computed once on the input, or again after each trim."""
+    from tabloop.operators.quantiles import quantiles
+    if not sequential:
+        cuts = {c: quantiles(df, c, [q]).first()[0] for c in cols}
+    out = df
+    for c in cols:
+        cut = quantiles(out, c, [q]).first()[0] if sequential else cuts[c]
+        if cut is not None:
+            out = out.filter(F.col(c).isNull() | (F.col(c) <= F.lit(cut)))
+    return out

@@ -208,3 +208,17 @@ def row_totals(cols: list[str]) -> tuple[Column, Column]:
     count = reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in cols])
     return total, count
 
+
+
+def target_correlations(df: DataFrame, target: str, cols: list[str], min_abs: float = 0.0) -> DataFrame:
+    """Pearson r of each column with the target, text columns coded by sorted
+    level first, ranked by |r|, weak ones (|r| < ``min_abs``) dropped, with
+    strength labels at 0.2, 0.4, 0.6 and 0.8."""
+    from tabloop.functions.features import ordinal_encode
+    text = [f.name for f in df.schema.fields if f.name in cols and f.dataType.simpleString() == "string"]
+    coded, _ = ordinal_encode(df, text) if text else (df, {})
+    names = [f"{c}_code" if c in text else c for c in cols]
+    row = coded.agg(*[safe_corr(n, target).alias(f"_r{i}") for i, n in enumerate(names)])
+    entries = [F.struct(F.lit(c).alias("feature"), F.col(f"_r{i}").alias("r")) for i, c in enumerate(cols)]
+    out = row.select(F.inline(F.array(*entries))).filter(F.abs("r") >= min_abs)
+    return out.withColumn("strength", strength_label(F.col("r"))).orderBy(F.desc(F.abs("r")), "feature")

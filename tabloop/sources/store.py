@@ -111,7 +111,7 @@ def materialize(spark: SparkSession, build: Callable[[], DataFrame], path: str)
     return spark.read.parquet(path)
 
 
-def catalog_summary(spark: SparkSession, prefix: str = "") -> list[tuple[str, T.StructType]]:
-    """Sorted names and schemas of the catalogue's tables and views."""
+def catalog_summary(spark: SparkSession, prefix: str = "", preview: int = 5) -> list[tuple[str, T.StructType, DataFrame]]:
+    """Sorted names, schemas and a ``preview``-row sample of the catalogue's tables and views."""
     names = sorted(t.name for t in spark.catalog.listTables() if t.name.startswith(prefix))
-    return [(name, spark.table(name).schema) for name in names]
+    return [(name, spark.table(name).schema, spark.table(name).limit(preview)) for name in names]

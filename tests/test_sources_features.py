@@ -118,3 +118,31 @@ def test_phik_known_tables():
     mid = phik_from_table(np.array([[40, 10], [10, 40]]))
     assert 0.6 < mid < 0.95
     assert phik_from_table(np.array([[10, 0, 0]])) is None
+
+
+def test_generic_repairs_trims_scalers_and_series(spark):
+    from tabloop.ml.scaling import apply_scaler, fit_scaler, invert_scaler
+    from tabloop.operators.clean import repair_by_ratio, trim_quantiles
+    from tabloop.operators.profile import target_correlations
+    from tabloop.operators.timeseries import add_lags, resample, rolling_mean
+    df = spark.createDataFrame([(1, 10.0, 5.0), (2, 20.0, -1.0), (3, 30.0, 10.0), (4, 40.0, None)],
+                               "id long, a double, r double")
+    k = (25.0 / ((5.0 - 1.0 + 10.0) / 3)) - 1
+    fixed = {row.id: row.r for row in repair_by_ratio(df, "r", "a").collect()}
+    assert fixed[2] == pytest.approx(20.0 * k) and fixed[1] == 5.0
+    assert trim_quantiles(df, ["a"], 0.5).count() == 2
+    stats = fit_scaler(df, ["a"], "standard")
+    assert stats["a"] == pytest.approx((25.0, float(np.std([10, 20, 30, 40]))))
+    scaled = apply_scaler(df, stats).withColumnRenamed("a", "p")
+    back = invert_scaler(scaled, "p", stats["a"]).orderBy("id").collect()
+    assert [row.p for row in back] == pytest.approx([10.0, 20.0, 30.0, 40.0])
+    corr = target_correlations(df.withColumn("t", F.col("a") * 2), "t", ["a", "r"]).collect()
+    assert corr[0].feature == "a" and corr[0].strength == "very strong"
+    t0 = dt.datetime(2020, 1, 1)
+    ts = spark.createDataFrame([(1, t0, 2), (1, t0 + dt.timedelta(minutes=10), 3), (1, t0 + dt.timedelta(hours=2), 4)],
+                               "z int, ts timestamp, n int")
+    hourly = resample(ts, "ts", "n", "hour", ["z"]).orderBy("period").collect()
+    assert [row.n for row in hourly] == [5, 0, 4]
+    lagged = rolling_mean(add_lags(resample(ts, "ts", "n", "hour", ["z"]), "n", "period", 1, ["z"]),
+                          "n", "period", 2, ["z"]).orderBy("period").collect()
+    assert [row.lag_1 for row in lagged] == [None, 5, 0] and lagged[2].rolling_mean == 2.5
