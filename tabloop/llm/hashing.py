@@ -22,10 +22,12 @@ def powers(size: int) -> np.ndarray:
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Spreads every input bit over all 64."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    """Spreads every input bit over all 64. Works in `values`, which is a temporary of the caller."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 class Hashes:
@@ -34,11 +36,15 @@ class Hashes:
     def __init__(self, data: np.ndarray):
         forward, self.back = powers(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * forward[:-1], out=self.sums[1:])
+        for begin in range(0, len(data), 1 << 16):  # in parts that stay in the processor's cache
+            end = min(len(data), begin + (1 << 16))
+            part = BYTE_VALUES[data[begin:end]] * forward[begin:end]
+            part[:1] += self.sums[begin:begin + 1]
+            np.cumsum(part, out=self.sums[begin + 1:end + 1])
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.back[start])
 
-    def grams(self, size: int) -> np.ndarray:
-        """Of all strings of `size` bytes."""
-        return mix((self.sums[size:] - self.sums[:-size]) * self.back[:len(self.sums) - size])
+    def grams(self, size: int, begin: int, end: int) -> np.ndarray:
+        """Of all strings of `size` bytes inside data[begin:end]."""
+        return mix((self.sums[begin + size:end + 1] - self.sums[begin:end + 1 - size]) * self.back[begin:end + 1 - size])

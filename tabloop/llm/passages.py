@@ -22,9 +22,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tabloop.llm.corpus_keys import ANSWERED, answers, apply_answers, group_documents, owner_bounds, shorten, totals
 from tabloop.llm.hashing import Hashes
@@ -37,7 +39,7 @@ STRINGS = 32  # at most so many neighbouring strings travel together, one bit ea
 MANY_COPIES = 100_000
 LAST = np.iinfo(np.int64).max
 END = 0xFF  # no byte of UTF-8
-SLICE = 1 << 18
+SLICE = 1 << 16
 
 
 @dataclass
@@ -78,7 +80,7 @@ def distinct_texts(table: pa.Table) -> Texts:
     return Texts(np.array([lowest[text] for text in ordered], np.int64), [key_of[text] for text in ordered], data, start, end)
 
 
-def stretches(texts: Texts, length: int) -> Stretches:
+def stretches(texts: Texts, hashes: Hashes, length: int) -> Stretches:
     """All strings of `length` bytes inside the texts, by anchor."""
     gram = length // 2
     window, parts, first = length - gram + 1, [], 0
@@ -86,7 +88,7 @@ def stretches(texts: Texts, length: int) -> Stretches:
         last = max(first + 1, int(np.searchsorted(texts.end, texts.start[first] + SLICE)))
         base, stop = int(texts.start[first]), int(texts.end[last - 1])
         if stop - base >= length:
-            lowest, wide = Hashes(texts.data[base:stop]).grams(gram), 1
+            lowest, wide = hashes.grams(gram, base, stop), 1
             while wide < window:
                 step = min(wide, window - wide)
                 lowest, wide = np.minimum(lowest[:-step], lowest[step:]), wide + step
@@ -109,34 +111,35 @@ def stretches(texts: Texts, length: int) -> Stretches:
 
 def anchors(table: pa.Table, length: int) -> dict:
     """Distinct anchors of a group and the number of its distinct texts that have each."""
-    found = stretches(distinct_texts(table), length)
-    return {"anchor": texts_with(found)}
+    texts = distinct_texts(table)
+    order, starts, numbers = by_key(found := stretches(texts, Hashes(texts.data), length))
+    return {"anchor": (found.key[order[starts]], numbers)}
 
 
-def texts_with(found: Stretches) -> tuple[np.ndarray, np.ndarray]:
+def by_key(found: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order by key, where each key begins in it, and in how many texts it is."""
     order = np.argsort(found.key, kind="stable")
+    if not len(order):
+        return order, order, order
     key, text = found.key[order], found.text[order]
-    if not len(key):
-        return key, text
     new_key = np.r_[True, key[1:] != key[:-1]]
     new_text = new_key | np.r_[True, text[1:] != text[:-1]]
     starts = np.flatnonzero(new_key)
-    return key[starts], np.add.reduceat(new_text.astype(np.int64), starts)
+    return order, starts, np.add.reduceat(new_text.astype(np.int64), starts)
 
 
 def shared(table: pa.Table, received: pa.Table, length: int) -> tuple[Texts, Stretches, np.ndarray, np.ndarray]:
     """The group's texts, its stretches whose anchor several texts have, and for each the number of its content;
     then one stretch for each content, the first, in the order of owners."""
     texts = distinct_texts(table)
-    found = stretches(texts, length)
-    keys, own = texts_with(found)
-    known = answers(received, "anchor", WIDTH["anchor"])[:2]
-    total = apply_answers(known, keys, own)[np.searchsorted(keys, found.key)] if len(keys) else own
-    frequent, found, total = total > FREQUENT, found, total
-    rest, many = found.take((total > 1) & ~frequent), found.take(frequent)
+    hashes = Hashes(texts.data)
+    found = stretches(texts, hashes, length)
+    order, starts, own = by_key(found)
+    total = apply_answers(answers(received, "anchor", WIDTH["anchor"])[:2], found.key[order[starts]], own)
+    total = np.repeat(total, np.diff(np.r_[starts, len(order)]))
+    rest, many = found.take(order[(total > 1) & (total <= FREQUENT)]), found.take(order[total > FREQUENT])
     number = np.arange(many.count.sum()) - np.repeat(np.cumsum(many.count) - many.count, many.count)
     single = np.repeat(many.start, many.count) + number
-    hashes = Hashes(texts.data)
     found = Stretches(np.r_[rest.start, single], np.r_[rest.count, np.ones(len(single), np.int64)], np.r_[rest.text, np.repeat(many.text, many.count)],
                       np.r_[rest.key, shorten(hashes.spans(single, single + length), WIDTH["anchor"])])
     content = hashes.spans(found.start, found.start + found.count + length - 1)
@@ -279,6 +282,24 @@ def keyed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     return docs.select(F.coalesce(F.col(doc_id), F.lit(LAST)).alias("id"), F.sha2(found, 256).alias("key"), found.alias("text"))
 
 
+def remove_passages(docs: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of `docs` without repeated passages in `text`; rows of which nothing is left go.
+
+    A character cut in the middle goes as a whole. Columns ending in `__` are used on the way and must not exist.
+    """
+    found = repeated_passages(keyed(docs, doc_id, text), length)
+    left = found.select(F.col("key").alias("key__"), F.col("first_id").alias("first__"), F.when(F.col("n_removed") > 0, readable("kept")).alias("left__"))
+    rows = docs.withColumn("key__", F.sha2(F.coalesce(text, F.lit("")), 256)).join(left, "key__")
+    copy = (F.coalesce(doc_id, F.lit(LAST)) > F.col("first__")) & (F.octet_length(text) >= length)
+    emptied = copy | (F.length("left__") == 0)
+    return rows.where(~F.coalesce(emptied, F.lit(False))).withColumn(text, F.coalesce("left__", text)).select(docs.columns)
+
+
+@F.pandas_udf(StringType())
+def readable(parts: pd.Series) -> pd.Series:
+    return pd.Series([None if part is None else bytes(part).decode("utf-8", "ignore") for part in parts], dtype=object)
+
+
 def document_passages(spark: SparkSession, folder: str, length: int = 50) -> DataFrame:
     """Bytes and runs that repeated passages take from every document, and a digest of what is left."""
     docs = read(spark, folder, "documents").select("doc_id", "text")

@@ -197,6 +197,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return prints.join(group_by_fingerprint(prints, max_bits), "code").select(F.col("id").alias("doc_id"), "code", "component_id")
 
 
+def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of `docs` per group of near duplicates, unchanged: that with the smallest id, nulls last.
+
+    Of several rows with that id one stays. Columns ending in `__` are used on the way and must not exist.
+    """
+    order = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.xxhash64(text))
+    prints = checkpoint(docs.select(order.alias("order"), fingerprints(F.col(text), shingle_words).alias("code")))
+    groups = group_by_fingerprint(prints.select(F.col("order").alias("id"), "code"), max_bits)
+    chosen = groups.select(F.col("component_id").alias("order__")).distinct()
+    return docs.withColumn("order__", order).join(chosen, "order__").dropDuplicates(["order__"]).select(docs.columns)
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the smallest doc_id among its near duplicates."""
     found = near_duplicates(read(spark, folder, "documents"), shingle_words=3, max_bits=3)
