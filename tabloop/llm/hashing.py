@@ -17,7 +17,7 @@ def powers(size: int) -> np.ndarray:
         steps = np.full((2, size), np.uint64(BASE))
         steps[1] = np.uint64(INVERSE)
         steps[:, 0] = 1
-        _powers = np.multiply.accumulate(steps, axis=1)
+        _powers = np.multiply.accumulate(steps, axis=1, out=steps)
     return _powers[:, :size]
 
 

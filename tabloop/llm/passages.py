@@ -162,10 +162,16 @@ def send(table: pa.Table, received: pa.Table, length: int, owners: int) -> pa.Ta
     chosen = found.take(first)
     at, rows = owner_bounds(chosen.key, owners), []
     for owner, (a, b) in enumerate(zip(at, at[1:])):
+        if a == b:
+            continue
         contents = texts.data[ranges(chosen.start[a:b], chosen.count[a:b] + length - 1)]
         rows.append((table["group"][0].as_py(), owner, chosen.key[a:b].tobytes(), chosen.count[a:b].astype(np.uint8).tobytes(),
                      texts.ids[chosen.text[a:b]].tobytes(), zlib.compress(contents.tobytes(), 1)))
-    return pa.table(dict(zip(SENT.names, zip(*rows))), SENT)
+    return table_of(rows, SENT)
+
+
+def table_of(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.table(dict(zip(schema.names, zip(*rows))), schema) if rows else schema.empty_table()
 
 
 def earliest(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
@@ -221,7 +227,7 @@ def judge(table: pa.Table, length: int) -> pa.Table:
         end = begin + len(keys) // 8
         rows.append((group, "gone", b"", gone[begin:end].tobytes(), table["owner"][0].as_py(), 0))
         begin = end
-    return pa.table(dict(zip(ANSWERED.names, zip(*rows))), ANSWERED)
+    return table_of(rows, ANSWERED)
 
 
 def cut(table: pa.Table, received: pa.Table, length: int, kept: Callable[[bytes], object]) -> list[tuple]:
@@ -266,8 +272,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, digest: bool = False) -
     verdicts = sent.groupBy("owner").applyInArrow(lambda table: judge(table, length), answered)
 
     def finish(table: pa.Table, received: pa.Table) -> pa.Table:
-        rows = cut(table, received, length, (lambda rest: hashlib.sha256(rest).hexdigest().encode()) if digest else bytes)
-        return pa.table(dict(zip(CUT.names, zip(*rows))), CUT)
+        return table_of(cut(table, received, length, (lambda rest: hashlib.sha256(rest).hexdigest().encode()) if digest else bytes), CUT)
 
     return groups.groupBy("group").cogroup(known.union(verdicts).groupBy("group")).applyInArrow(
         finish, "key string, first_id long, n_removed long, n_spans long, kept binary")
