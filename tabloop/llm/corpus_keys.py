@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GROUP_BYTES = 3 << 19
+GROUP_BYTES = 4 << 20
 
 Keys = tuple[np.ndarray, np.ndarray]  # ascending distinct keys, and a number for each
 

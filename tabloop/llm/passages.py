@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tabloop.llm.corpus_keys import ANSWERED, answers, apply_answers, group_documents, owner_bounds, shorten, totals
-from tabloop.llm.hashing import Hashes
+from tabloop.llm.hashing import Hashes, mix
 from tabloop.llm.suffix_array import suffix_array
 from tabloop.llm.tables import checkpoint, read
 
@@ -106,7 +106,8 @@ def stretches(texts: Texts, hashes: Hashes, length: int) -> Stretches:
             parts.append((start + base, np.minimum(STRINGS, np.repeat(count, pieces) - number * STRINGS), lowest[start]))
         first = last
     start, count, key = (np.concatenate(column) for column in zip(*parts)) if parts else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
-    return Stretches(start, count, np.searchsorted(texts.end, start), shorten(key, WIDTH["anchor"]))
+    # the smallest of many hashes is small; mixing spreads the anchors evenly over the owners
+    return Stretches(start, count, np.searchsorted(texts.end, start), shorten(mix(key), WIDTH["anchor"]))
 
 
 def anchors(table: pa.Table, length: int) -> dict:
