@@ -37,10 +37,10 @@ def shorten(keys: np.ndarray, width: int) -> np.ndarray:
     return keys & np.uint64(((1 << 64) - 1) ^ ((1 << (64 - 8 * width)) - 1))
 
 
-def group_documents(docs: DataFrame, by: list[str], text: str = "text") -> DataFrame:
-    """`docs` with a column `group` that follows from the columns `by`; a group has about GROUP_BYTES of text."""
+def group_documents(docs: DataFrame, by: list[str], text: str = "text", group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """`docs` with a column `group` that follows from the columns `by`; a group has about `group_bytes` of text."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return docs.withColumn("group", F.pmod(F.xxhash64(*by), F.lit(size // GROUP_BYTES + 1)).cast("int"))
+    return docs.withColumn("group", F.pmod(F.xxhash64(*by), F.lit(size // group_bytes + 1)).cast("int"))
 
 
 def owner_bounds(keys: np.ndarray, owners: int) -> np.ndarray:

@@ -27,6 +27,7 @@ END = np.uint64(0x5555_0000_AAAA_0001)  # stands for the end of a text
 START = np.uint64(0x5555_0000_AAAA_0003)  # stands before its first word
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LEAST_LEFT = 0.5
+GROUP_BYTES = 12 << 20  # the larger a group, the fewer words and pairs are sent more than once
 
 
 def words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +69,8 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     `training` is the condition for a row to be learnt from. base_score is the add-one unigram model's. Null texts are
     empty and have the end alone. Without training texts every token is unknown.
     """
-    groups = group_documents(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), training.alias("training")), ["doc_id", "text"])
+    groups = group_documents(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), training.alias("training")), ["doc_id", "text"],
+                             group_bytes=GROUP_BYTES)
 
     def counted(table: pa.Table) -> tuple[np.ndarray, np.ndarray, dict]:
         tokens, counts = words(table["text"].to_pylist())

@@ -8,7 +8,7 @@ that stay at most half full are dissolved and meet those of the other shares in
 
 from __future__ import annotations
 
-import os
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -16,44 +16,29 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tabloop.llm.slices import slices
 from tabloop.llm.tables import checkpoint, read
-from tabloop.llm.token_counts import REMEMBERED, read_model
+from tabloop.llm.token_counts import read_model
 
 SHARE = 4096
-PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-
-
-class ByteEncoder:
-    """Ids of a byte-level BPE, as little-endian 32-bit numbers; words met before come from a bounded look-up."""
-
-    def __init__(self, model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        self.tokenizer = Tokenizer.from_buffer(model)
-        self.special = regex.compile("|".join(regex.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        parts = [None if self.special.search(text) else PRE_TOKEN.findall(text) for text in texts]
-        new = list(set().union(*filter(None, parts)) - self.known.keys())
-        self.known.update(zip(new, self.ids(new)))
-        for text, words in zip(texts, parts):
-            yield self.ids([text])[0] if words is None else b"".join(map(self.known.__getitem__, words))
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=2)
-def encoder(model: bytes) -> ByteEncoder:
-    return ByteEncoder(model)
+def encoder(model: bytes) -> tiktoken.Encoding:
+    """A byte-level BPE from the JSON file of the tokenizers library, with that library's ids.
+
+    Special tokens inside a text are special, as they are there by default.
+    """
+    content = json.loads(model)
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the file
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, piece)): number for piece, number in content["model"]["vocab"].items() if piece not in special}
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut(ids: bytes, capacity: int) -> Iterator[tuple[int, int, int, int]]:
@@ -75,7 +60,7 @@ def tokenise(docs: DataFrame, model: bytes, capacity: int, end_id: int = 0) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(model)
         for batch in batches:
-            documents = (ids + ending for part in slices(batch["text"].to_pylist()) for ids in known.encode(part))
+            documents = (known.encode_to_numpy(text or "", allowed_special="all").tobytes() + ending for text in batch["text"].to_pylist())
             rows = [(i, *piece) for i, ids in enumerate(documents) for piece in cut(ids, capacity)]
             row, *columns = map(pa.array, zip(*rows)) if rows else [pa.array([], "int64")] * 5
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(row), *(c.cast("int64") for c in columns)], ["doc_id", "piece", "start", "length", "ids_crc32"])
