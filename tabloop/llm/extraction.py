@@ -53,9 +53,10 @@ def told_aside(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or attributes.isspace():
         return False
+    names = {"comment", "comments"} if tag == "article" else set() if tag in ("html", "body", "main") else ASIDE
     found = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes)}
     return ("hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "")
-            or tag not in ("html", "body", "article", "main") and any(not ASIDE.isdisjoint(WORDS.findall(found.get(name, ""))) for name in ("class", "id", "role")))
+            or any(not names.isdisjoint(WORDS.findall(found.get(name, ""))) for name in ("class", "id", "role")))
 
 
 class Page:
