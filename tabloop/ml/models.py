@@ -139,7 +139,7 @@ def should_promote(new_score: float, old_score: float | None, min_gain: float =
     """Replace a stored model only if the 4-decimal score gains more than ``min_gain``."""
     if old_score is None:
         return True
-    return round(new_score, 4) - round(old_score, 4) > min_gain
+    return round(new_score * 10_000) - round(old_score * 10_000) > round(min_gain * 10_000)
 
 
 def timed(fn: Callable[[], object]) -> tuple[object, float]:

@@ -75,8 +75,10 @@ def duplicate_report(df: DataFrame, subset: list[str] | None = None) -> DataFram
 
 def duplicate_members(df: DataFrame, subset: list[str]) -> DataFrame:
     """All rows that belong to a duplicate group on ``subset``, with the group size."""
-    sizes = df.groupBy(*subset).agg(F.count(F.lit(1)).alias("group_rows")).filter("group_rows > 1")
-    return df.join(sizes, on=subset, how="inner")
+    keys = {c: f"_key{i}" for i, c in enumerate(subset)}
+    sizes = df.groupBy(*(F.col(c).alias(k) for c, k in keys.items())).agg(F.count(F.lit(1)).alias("group_rows")).filter("group_rows > 1")
+    same = [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()]  # a null key makes a group too
+    return df.join(sizes, same, "inner").drop(*keys.values())
 
 
 def drop_duplicates(df: DataFrame, subset: list[str] | None = None, order_by: str | None = None) -> DataFrame:
@@ -206,8 +208,8 @@ def repair_by_ratio(df: DataFrame, col: str, basis: str) -> DataFrame:
 
 
 def trim_quantiles(df: DataFrame, cols: list[str], q: float = 0.99, sequential: bool = False) -> DataFrame:
-    """Keep rows whose values are at most the q-quantile of each column (nulls
-    stay); cut-offs are computed once on the input, or again after each trim."""
+    """Keep rows whose values are at most the q-quantile of each column (rows with
+    a null go); cut-offs are computed once on the input, or again after each trim."""
     from tabloop.operators.quantiles import quantiles
     if not sequential:
         cuts = {c: quantiles(df, c, [q]).first()[0] for c in cols}
@@ -215,5 +217,5 @@ def trim_quantiles(df: DataFrame, cols: list[str], q: float = 0.99, sequential:
     for c in cols:
         cut = quantiles(out, c, [q]).first()[0] if sequential else cuts[c]
         if cut is not None:
-            out = out.filter(F.col(c).isNull() | (F.col(c) <= F.lit(cut)))
+            out = out.filter(F.col(c) <= F.lit(cut))
     return out

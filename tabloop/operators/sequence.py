@@ -114,27 +114,11 @@ def row_numbers(df: DataFrame, order: list[Column], by: list[str] | None = None,
 
 
 def top_k_per_group(df: DataFrame, by: list[str], order: list[tuple[str, bool]], k: int) -> DataFrame:
-    """The first ``k`` rows of each group by ``order`` ((column, ascending) pairs), in two phases.
+    """The first ``k`` rows of each group by ``order`` ((column, ascending) pairs), nulls last.
 
-    Each task first keeps its own best ``k`` rows per group while it streams
-    its rows (pandas, no shuffle), so at most tasks x k rows per group reach
-    the final ranking, however large a group is. Ties follow ``order``; end it
-    with a key for a deterministic choice.
+    Spark keeps each task's own first ``k`` rows per group before the shuffle.
+    End ``order`` with a key for a deterministic choice.
     """
-    names = [c for c, _ in order]
-    asc = [a for _, a in order]
-    schema = df.schema
-
-    def keep_best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
-        for pdf in batches:
-            pool = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
-            pool = pool.sort_values(names, ascending=asc, kind="mergesort", na_position="last")
-            kept = pool.groupby(by, dropna=False, sort=False).head(k) if by else pool.head(k)
-        if kept is not None:
-            yield kept
-
-    local = df.mapInPandas(keep_best, schema)
     sort_cols = [F.col(c).asc_nulls_last() if a else F.col(c).desc_nulls_last() for c, a in order]
-    return local.withColumn("_r", F.row_number().over(Window.partitionBy(*by).orderBy(*sort_cols))) \
+    return df.withColumn("_r", F.row_number().over(Window.partitionBy(*by).orderBy(*sort_cols))) \
         .filter(F.col("_r") <= k).drop("_r")

@@ -101,8 +101,11 @@ def anova_f(df: DataFrame, label: str, values: list[Column], names: list) -> Dat
     """One-way ANOVA F-score of each value column against the class label.
 
     Per class sums and sums of squares come from one aggregation; the between
-    and within sums of squares follow from them.
+    and within sums of squares follow from them. Values count from their
+    minimum, so a constant column has exactly no variance and a null score.
     """
+    lows = df.agg(*[F.min(v).alias(f"m{i}") for i, v in enumerate(values)]).first()
+    values = [v - F.lit(low) for v, low in zip(values, lows)]
     per_class = df.groupBy(label).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(v).alias(f"_s{i}") for i, v in enumerate(values)],

@@ -14,6 +14,7 @@ from tabloop.ml.stages import RobustMinMaxScaler
 from tabloop.operators.clean import strip_ws
 from tabloop.operators.metrics import choose_threshold, confusion_report, roc_curve, threshold_sweep
 from tabloop.operators.profile import co_missing, missing_report
+from tabloop.session import shared_path
 from tabloop.sources.tables import SCHEMAS, read_table
 
 DOUBLE_COLUMNS = [f.name for f in SCHEMAS["patients"].fields if f.dataType.simpleString() == "double"]
@@ -59,6 +60,8 @@ def split_valid(df: DataFrame, clean_path: str, quarantine_path: str) -> tuple[D
 
 
 def patient_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict per patient; valid and rejected rows are also written to tables in the shared folder."""
+    split_valid(read_table(spark, data_dir, "patients"), shared_path(spark, "patients", "clean"), shared_path(spark, "patients", "quarantine"))
     return validate(read_table(spark, data_dir, "patients")).select("id", "is_valid", "violations")
 
 

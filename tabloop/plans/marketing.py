@@ -10,7 +10,6 @@ so also splits a hot client across tasks.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,6 @@ from tabloop.session import shared_path
 from tabloop.sources.store import input_fingerprint, materialize
 from tabloop.sources.tables import read_table, table_path
 
-log = logging.getLogger(__name__)
 
 MESSAGE_COLUMNS = ["bulk_campaign_id", "client_id", "message_id", "event", "channel", "date", "created_at"]
 
@@ -57,21 +55,11 @@ def clean_message_log(messages: DataFrame) -> DataFrame:
     return normalize_events(messages).select(*MESSAGE_COLUMNS).distinct()
 
 
-def write_clean_message_log(spark: SparkSession, messages: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write the cleaned log to ``path``; return it read back and the number of removed rows."""
-    clean_message_log(messages).write.mode("overwrite").parquet(path)
-    cleaned = spark.read.parquet(path)
-    removed = messages.count() - cleaned.count()
-    log.info("message log cleaning removed %d duplicate rows", removed)
-    return cleaned, removed
-
-
 def message_log_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned campaign log, written as a table in the shared folder and read back."""
     messages = read_table(spark, data_dir, "messages")
     fingerprint = input_fingerprint(spark, [table_path(data_dir, "messages")])
-    cleaned, _ = write_clean_message_log(spark, messages, shared_path(spark, "clean_messages", fingerprint))
-    return cleaned
+    return materialize(spark, lambda: clean_message_log(messages), shared_path(spark, "clean_messages", fingerprint))
 
 
 MESSAGE_LOG_CLEANING_SQL = r"""

@@ -97,8 +97,8 @@ def leaderboard(features: DataFrame, label: str, names: list[str], folds: int =
             maes.append(_mae(label).evaluate(m.transform(tr.filter(F.col("fold") == k))))
         est = REGRESSORS[name](seed=seed).setLabelCol(label).setFeaturesCol("features")
         model, fit_s = timed(lambda: est.fit(tr))
-        pred, pred_s = timed(lambda: model.transform(ho).select(label, "prediction").cache())
-        pred.count()
+        pred = model.transform(ho).select(label, "prediction").cache()
+        _, pred_s = timed(pred.count)
         rows.append((name, float(statistics.fmean(maes)), float(statistics.pstdev(maes)), fit_s, pred_s,
                      _mae(label).evaluate(pred)))
         pred.unpersist()

@@ -25,21 +25,24 @@ ACF_LAGS = 190
 
 # --------------------------------------------------------------------------- hourly series
 
+def whole_hour(ts: str) -> Column:
+    """The hour of a zone-less timestamp, whatever zone the session is in."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def hourly_series(taxi: DataFrame) -> DataFrame:
     """num_orders per zone and hour (exact duplicate rows once), every hour from
     the zone's first to its last, 0 where nothing was recorded; ``t`` counts
     hours from the zone's first hour and ``n`` is the series length."""
-    hourly = taxi.distinct().groupBy("zone_id", F.date_trunc("hour", "ts").alias("hour_start")) \
+    hourly = taxi.distinct().groupBy("zone_id", whole_hour("ts").alias("hour_start")) \
         .agg(F.sum("num_orders").cast("bigint").alias("num_orders"))
     span = hourly.groupBy("zone_id").agg(F.min("hour_start").alias("_first"), F.max("hour_start").alias("_last"))
-    grid = span.select("zone_id", "_first", "_last", F.explode(
-        F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    n = (F.timestamp_diff("HOUR", F.col("_first"), F.col("_last")) + 1).cast("long")
+    hours = F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))
+    grid = span.select("zone_id", F.size(hours).cast("long").alias("n"), F.posexplode(hours).alias("t", "hour_start"))
     return grid.join(hourly, ["zone_id", "hour_start"], "left").select(
-        "zone_id", F.col("hour_start").cast("timestamp_ntz").alias("hour_start"),
+        "zone_id", "hour_start",
         F.coalesce("num_orders", F.lit(0)).cast("bigint").alias("num_orders"),
-        F.timestamp_diff("HOUR", F.col("_first"), F.col("hour_start")).cast("long").alias("t"),
-        n.alias("n"))
+        F.col("t").cast("long").alias("t"), "n")
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,13 @@ joined to a range-partitioned dense row index.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tabloop.operators.profile import box_stats, correlation_long, density_grid, describe, histogram, kde, strength_label
 from tabloop.operators.sequence import row_numbers, top_k_per_group
@@ -224,6 +229,24 @@ def indexed_predictions(wells: DataFrame) -> DataFrame:
     return row_numbers(pred, [F.col(c) for c in ["id", *COLUMNS, "prediction"]], by=["region"], name="idx")
 
 
+@F.pandas_udf(DoubleType())
+def chance_of_choice(place: pd.Series) -> pd.Series:
+    """How often a draw of the well at this place (share of wells with a better prediction) is among the chosen:
+    the binomial chance that fewer than ``WELLS_CHOSEN`` of the other draws are better."""
+    others, better = SAMPLE_SIZE - 1, np.arange(WELLS_CHOSEN)
+    ways = np.array([math.lgamma(others + 1) - math.lgamma(k + 1) - math.lgamma(others - k + 1) for k in better])
+    p = place.to_numpy()[:, None]
+    return pd.Series(np.exp(ways + better * np.log(p) + (others - better) * np.log1p(-p)).sum(axis=1))
+
+
+def expected_profit(indexed: DataFrame) -> DataFrame:
+    """The exact mean profit over all samples that ``bootstrap_profit`` could draw, per region."""
+    ranked = row_numbers(indexed, [F.col("prediction").desc(), F.col("idx")], by=["region"], name="place")
+    sized = ranked.join(F.broadcast(indexed.groupBy("region").agg(F.max("idx").alias("_n"))), "region")
+    share = SAMPLE_SIZE / F.col("_n") * chance_of_choice((F.col("place") - 0.5) / F.col("_n"))
+    return sized.groupBy("region").agg((F.sum(share * F.col("product")) * REVENUE_PER_UNIT - BUDGET).alias("mean_profit"))
+
+
 def bootstrap_profit(wells: DataFrame, samples: int = 1000, draw: int = SAMPLE_SIZE, chosen: int = WELLS_CHOSEN,
                      seed: int = 12345) -> DataFrame:
     """Profit of the ``chosen`` best-predicted wells among ``draw`` wells drawn with
@@ -244,10 +267,10 @@ def bootstrap_profit(wells: DataFrame, samples: int = 1000, draw: int = SAMPLE_S
     top = picked.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= chosen)
     profits = top.groupBy("region", "sample").agg(
         (F.sum("product") * REVENUE_PER_UNIT - BUDGET).alias("profit"))
-    return profits.groupBy("region").agg(
-        F.avg("profit").alias("mean_profit"), F.percentile("profit", 0.025).alias("lower"),
-        F.percentile("profit", 0.975).alias("upper"), F.avg((F.col("profit") < 0).cast("double")).alias("loss_risk")) \
-        .withColumn("passes", F.col("loss_risk") < 0.025)
+    spread = profits.groupBy("region").agg(
+        F.percentile("profit", 0.025).alias("lower"),
+        F.percentile("profit", 0.975).alias("upper"), F.avg((F.col("profit") < 0).cast("double")).alias("loss_risk"))
+    return expected_profit(idx).join(spread, "region").withColumn("passes", F.col("loss_risk") < 0.025)
 
 
 def wells_bootstrap_profit(spark: SparkSession, data_dir: str) -> DataFrame:
