@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabloop.operators.quantiles import quantile_method, quantiles
+from tabloop.operators.group_join import join_groups
+from tabloop.operators.quantiles import quantiles
 from tabloop.session import ensure_checkpoint_dir
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -26,25 +27,22 @@ def fill_constant(df: DataFrame, numeric: float = -1, text: str = "unknown",
     return df.withColumns(fills)
 
 
-def group_medians(df: DataFrame, col: str, by: list[str], name: str = "_median",
-                  method: str | None = None) -> DataFrame:
+def group_medians(df: DataFrame, col: str, by: list[str], name: str = "_median") -> DataFrame:
     """Exact median of ``col`` per key; rows with a null key form no group."""
     keyed = df
     for k in by:
         keyed = keyed.filter(F.col(k).isNotNull())
-    return quantiles(keyed, col, [0.5], by, method=method).withColumnRenamed("q0", name)
+    return quantiles(keyed, col, [0.5], by).withColumnRenamed("q0", name)
 
 
 def fill_group_median(df: DataFrame, col: str, by: list[str], out: str | None = None) -> DataFrame:
     """Fill nulls of ``col`` with the exact median of its group.
 
-    The medians table has one row per group and is joined back on the key;
-    adaptive execution broadcasts it when it turns out small. A null key or an
-    all-null group leaves the value null.
+    A null key or an all-null group leaves the value null.
     """
     out = out or col
     med = group_medians(df, col, by)
-    return df.join(med, on=by, how="left") \
+    return join_groups(df, med, by, "left") \
         .withColumn(out, F.coalesce(F.col(col), F.col("_median"))).drop("_median")
 
 
@@ -58,17 +56,14 @@ def fill_cascade(df: DataFrame, col: str, keys: list[str], out: str = "filled",
     level that filled the rest. With ``checkpoint`` each level is cut from the
     lineage in the shared checkpoint folder.
     """
-    # one size check for all levels: a group never holds more distinct values
-    # than the whole column, plus the medians filled in before it
-    method = quantile_method(df, col, [])
     df = df.withColumn(out, F.col(col)).withColumn(level_col, F.when(F.col(col).isNotNull(), F.lit(0)))
     levels = [keys[:n] for n in range(len(keys), 0, -1)] + [[]]
     for i, by in enumerate(levels, start=1):
         if by:
-            med = group_medians(df, out, by, method=method)
-            df = df.join(med, on=by, how="left")
+            med = group_medians(df, out, by)
+            df = join_groups(df, med, by, "left")
         else:
-            overall = quantiles(df, out, [0.5], method=method).first()[0]
+            overall = quantiles(df, out, [0.5]).first()[0]
             df = df.withColumn("_median", F.lit(overall).cast("double"))
         fill = F.col(out).isNull() & F.col("_median").isNotNull()
         df = df.withColumn(level_col, F.when(fill, F.lit(i)).otherwise(F.col(level_col))) \

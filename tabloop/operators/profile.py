@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloop.operators.group_join import join_groups
 from tabloop.operators.quantiles import quantiles
 
 
@@ -105,7 +106,7 @@ def box_stats(df: DataFrame, cols: list[str], by: list[str] | None = None) -> Da
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")) \
         .withColumn("lower_fence", F.col("q1") - 1.5 * F.col("iqr")) \
         .withColumn("upper_fence", F.col("q3") + 1.5 * F.col("iqr"))
-    outside = long.join(q.select(*by, "column_name", "lower_fence", "upper_fence"), [*by, "column_name"]) \
+    outside = join_groups(long, q.select(*by, "column_name", "lower_fence", "upper_fence"), [*by, "column_name"]) \
         .groupBy(*by, "column_name").agg(F.count_if(
             (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))).alias("outliers"))
     return q.join(outside, [*by, "column_name"], "left") \
@@ -125,7 +126,7 @@ def histogram(df: DataFrame, col: str, bins: int, by: list[str] | None = None) -
     by = by or []
     vals = df.select(*by, F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     rng = vals.groupBy(*by).agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"))
-    counts = vals.join(rng, by) if by else vals.withColumns({"_lo": rng.select("_lo").scalar(),
+    counts = join_groups(vals, rng, by) if by else vals.withColumns({"_lo": rng.select("_lo").scalar(),
                                                              "_hi": rng.select("_hi").scalar()})
     counts = counts.groupBy(*by, equal_width_bin(F.col("v"), F.col("_lo"), F.col("_hi"), bins).alias("bin")) \
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -146,7 +147,7 @@ def density_grid(df: DataFrame, x: str, y: str, bins: int, by: list[str] | None
         .filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
     rng = vals.groupBy(*by).agg(F.min("_x").alias("_x0"), F.max("_x").alias("_x1"),
                                 F.min("_y").alias("_y0"), F.max("_y").alias("_y1"))
-    j = vals.join(rng, by) if by else vals.withColumns(
+    j = join_groups(vals, rng, by) if by else vals.withColumns(
         {c: rng.select(c).scalar() for c in ("_x0", "_x1", "_y0", "_y1")})
     return j.groupBy(*by, equal_width_bin(F.col("_x"), F.col("_x0"), F.col("_x1"), bins).alias(bx),
                      equal_width_bin(F.col("_y"), F.col("_y0"), F.col("_y1"), bins).alias(byy)) \
@@ -167,7 +168,7 @@ def kde(df: DataFrame, col: str, by: list[str], points: int = 200) -> DataFrame:
     step = (hi - lo) / (points - 1)
     grid_x = lo + F.col("point") * step
     norm = 1.0 / math.sqrt(2 * math.pi)
-    expanded = vals.join(bw, by).select(*by, "v", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    expanded = join_groups(vals, bw, by).select(*by, "v", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     kernel = F.exp(-F.pow((grid_x - F.col("v")) / F.col("_h"), 2) / 2) * norm / F.col("_h")
     return expanded.groupBy(*by, "point").agg(F.avg(kernel).alias("density")) \
         .select(*by, F.col("point").cast("int"), grid_x.alias("x"), "density")

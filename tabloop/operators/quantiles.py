@@ -1,74 +1,36 @@
 """Exact, linearly interpolated quantiles per group at any group size.
 
-Spark's ``percentile`` is exact but merges, per group, a map of distinct
-values to counts inside one task; that is cheap while values repeat and
-unbounded when a huge group holds mostly distinct values. ``quantiles`` first
-measures the groups with an approximate distinct count (an HLL sketch, a few
-kilobytes per group) and keeps the aggregate when every group stays under
-``max_distinct``; otherwise it ranks (group, value) counts with range-partitioned
-running sums, so a large group is spread over many tasks, and reads each
-requested rank from the slice that holds it.
+Rows are first counted per group and value. Range-partitioned running sums of
+these counts give every value its ranks, so a large group of mostly different
+values is spread over many tasks, and each requested rank is read from the
+value that covers it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.operators.sequence import ordered_cumsum
 
-MAX_DISTINCT_PER_GROUP = 2_000_000
 
+def quantiles(df: DataFrame, col: str, probs: list[float], by: list[str] | None = None) -> DataFrame:
+    """Exact interpolated quantiles ``q0, q1, ...`` of ``col`` per group.
 
-def quantiles_by_aggregate(df: DataFrame, col: str, probs: list[float], by: list[str]) -> DataFrame:
-    agg = df.groupBy(*by).agg(F.percentile(F.col(col).cast("double"), probs).alias("_q"))
-    return agg.select(*by, *[F.get("_q", i).alias(f"q{i}") for i in range(len(probs))])
+    Nulls are ignored; a group of nulls alone has null quantiles.
+    """
+    by = by or []
+    value = F.col(col).cast("double")
+    counts = df.groupBy(*by, value.alias("_v")).agg(F.count(value).alias("_c"))
+    ranked = ordered_cumsum(counts, [F.col("_v").asc()], ["_c"], by=by, total_suffix="_all")
 
+    def at(rank: Column) -> Column:
+        covered = (F.col("_c_cum") - F.col("_c") <= rank) & (rank < F.col("_c_cum"))
+        return F.max(F.when(covered, F.col("_v")))
 
-def quantiles_by_ranks(df: DataFrame, col: str, probs: list[float], by: list[str],
-                       single_task_rows: int | None = None) -> DataFrame:
-    """Quantiles from value counts ranked by range-partitioned running sums."""
-    v = F.col(col).cast("double")
-    counts = df.filter(v.isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    sizes = counts.groupBy(*by).agg(F.sum("_c").alias("_n"))
-    extra = {} if single_task_rows is None else {"single_task_rows": single_task_rows}
-    cum = ordered_cumsum(counts, [F.col("_v").asc()], ["_c"], by=by or None, **extra)
-    if by:
-        s = sizes.select(*[F.col(b).alias(f"_s_{b}") for b in by], "_n")
-        cond = [F.col(b).eqNullSafe(F.col(f"_s_{b}")) for b in by]
-        cum = cum.join(s, cond).drop(*[f"_s_{b}" for b in by])
-    else:
-        cum = cum.withColumn("_n", sizes.select("_n").scalar())
-    start = F.col("_c_cum") - F.col("_c")
-    marks = []
+    found = []
     for i, p in enumerate(probs):
-        h = (F.col("_n") - 1) * p
-        lo, hi = F.floor(h), F.ceil(h)
-        marks.append(F.struct(F.lit(i).alias("i"), (start <= lo) & (lo < F.col("_c_cum")),
-                              (start <= hi) & (hi < F.col("_c_cum")), (h - lo).alias("frac")))
-    hits = cum.select(*by, "_v", F.inline(F.array(*marks)).alias("i", "is_lo", "is_hi", "frac")) \
-        .filter(F.col("is_lo") | F.col("is_hi"))
-    per = hits.groupBy(*by, "i").agg(F.max(F.when(F.col("is_lo"), F.col("_v"))).alias("_lo"),
-                                     F.max(F.when(F.col("is_hi"), F.col("_v"))).alias("_hi"),
-                                     F.max("frac").alias("_f"))
-    per = per.withColumn("_q", F.col("_lo") + F.col("_f") * (F.col("_hi") - F.col("_lo")))
-    wide = per.groupBy(*by).pivot("i", list(range(len(probs)))).agg(F.first("_q"))
-    return wide.toDF(*by, *[f"q{i}" for i in range(len(probs))])
-
-
-def quantile_method(df: DataFrame, col: str, by: list[str], max_distinct: int = MAX_DISTINCT_PER_GROUP) -> str:
-    """'aggregate' when every group's (approximate) distinct count is within
-    ``max_distinct``, else 'ranks'."""
-    widest = df.groupBy(*by).agg(F.approx_count_distinct(col, 0.05).alias("_d")).select(F.max("_d")).first()[0]
-    return "aggregate" if (widest or 0) <= max_distinct else "ranks"
-
-
-def quantiles(df: DataFrame, col: str, probs: list[float], by: list[str] | None = None,
-              max_distinct: int = MAX_DISTINCT_PER_GROUP, method: str | None = None) -> DataFrame:
-    """Exact interpolated quantiles ``q0, q1, ...`` of ``col`` per group (nulls ignored)."""
-    by = by or []
-    if method is None:
-        method = quantile_method(df, col, by, max_distinct)
-    if method == "aggregate":
-        return quantiles_by_aggregate(df, col, probs, by)
-    return quantiles_by_ranks(df, col, probs, by)
+        place = (F.col("_c_all") - 1) * F.lit(float(p))
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        found.append((low + F.max(place - F.floor(place)) * (high - low)).alias(f"q{i}"))
+    return ranked.groupBy(*by).agg(*found)

@@ -2,21 +2,16 @@
 
 ``ordered_cumsum`` gives exact running sums (and so row numbers and ranks) in
 a global or per-group order. The rows are range-partitioned on (group, order),
-so a group larger than one partition spans several tasks; each task computes
-running sums of its slice with pandas, and a small table of per-partition
-totals supplies the offset each slice starts from. The partitioned data is
-checkpointed first, so the slice totals and the running sums see exactly the
-same partitions, even after an executor is lost.
+so a group larger than one partition spans several tasks; a window sums up
+each slice, and a small table of slice totals supplies the offset each slice
+starts from. The partitioned data is checkpointed first, so the totals and the
+running sums see exactly the same slices, even after an executor is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabloop.session import ensure_checkpoint_dir
 
@@ -26,90 +21,45 @@ def seeded_hash(seed: int, *cols: str | Column) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-# at most this many rows are ordered by a plain window (one task per group)
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def ordered_cumsum(df: DataFrame, order: list[Column], sum_cols: list[str], by: list[str] | None = None,
-                   partitions: int | None = None, suffix: str = "_cum",
-                   single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                   partitions: int | None = None, suffix: str = "_cum", total_suffix: str | None = None) -> DataFrame:
     """Add ``<col><suffix>``: the running sum of each ``sum_cols`` column in
-    ``order`` (within ``by`` groups), current row included.
+    ``order`` (within ``by`` groups), current row included, nulls as 0.
 
-    ``order`` must make rows unique within a group for the result to be
-    deterministic; add a key column as the last tie breaker. When the input is
-    checked to hold at most ``single_task_rows`` rows, a plain window does it;
-    beyond that the range-partitioned path below keeps every task bounded.
+    With ``total_suffix`` each row also gets its group's total. ``order`` must
+    make rows unique within a group for the result to be deterministic; add a
+    key column as the last tie breaker.
     """
     by = by or []
     spark = df.sparkSession
-    if single_task_rows and df.limit(single_task_rows + 1).count() <= single_task_rows:
-        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumns({f"{c}{suffix}": F.sum(F.coalesce(F.col(c), F.lit(0))).over(w) for c in sum_cols})
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_key = [F.col(c).asc_nulls_first() for c in by] + order
     ensure_checkpoint_dir(spark)
-    ranged = df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key) \
-        .withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.checkpoint()
-
-    # totals of each (partition, group) slice, then the offset each slice starts from
-    totals = ranged.groupBy("_pid", *by).agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *by, *[F.coalesce(F.sum(f"_t_{c}").over(w), F.lit(0)).alias(f"_o_{c}")
-                                           for c in sum_cols])
-
-    out_fields = list(ranged.schema.fields) + [
-        T.StructField(f"_l_{c}", ranged.schema[c].dataType if not isinstance(
-            ranged.schema[c].dataType, (T.IntegerType, T.ShortType, T.ByteType, T.BooleanType))
-            else T.LongType(), True) for c in sum_cols]
-    out_schema = T.StructType(out_fields)
-
-    def norm(k) -> tuple:
-        k = k if isinstance(k, tuple) else (k,)
-        return tuple(None if v is None or (isinstance(v, float) and v != v) else v for v in k)
-
-    def running(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = [pdf[b] for b in by] if by else None
-            for c in sum_cols:
-                vals = pdf[c].fillna(0)
-                if by:
-                    local = vals.groupby(keys, sort=False, dropna=False).cumsum()
-                    start = pd.Series([carry.get((c, *norm(k)), 0) for k in zip(*[pdf[b] for b in by])],
-                                      index=pdf.index)
-                else:
-                    local = vals.cumsum()
-                    start = carry.get((c,), 0)
-                pdf[f"_l_{c}"] = local + start
-                if by:
-                    last = pdf.groupby(keys, sort=False, dropna=False)[f"_l_{c}"].last()
-                    for k, v in last.items():
-                        carry[(c, *norm(k))] = v
-                else:
-                    carry[(c,)] = pdf[f"_l_{c}"].iloc[-1]
-            yield pdf
-
-    local = ranged.mapInPandas(running, out_schema)
-    if by:
-        o = offsets.select(F.col("_pid").alias("_opid"), *[F.col(b).alias(f"_ob_{b}") for b in by],
-                           *[f"_o_{c}" for c in sum_cols])
-        cond = [F.col("_pid") == F.col("_opid")] + [F.col(b).eqNullSafe(F.col(f"_ob_{b}")) for b in by]
-        joined = local.join(o, cond, "left").drop("_opid", *[f"_ob_{b}" for b in by])
-    else:
-        joined = local.join(F.broadcast(offsets), "_pid", "left")
-    return joined.withColumns({f"{c}{suffix}": F.col(f"_l_{c}") + F.col(f"_o_{c}") for c in sum_cols}) \
-        .drop("_pid", *[f"_l_{c}" for c in sum_cols], *[f"_o_{c}" for c in sum_cols])
-
-
-def row_numbers(df: DataFrame, order: list[Column], by: list[str] | None = None, name: str = "row_number",
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """1-based position of each row in ``order`` (within ``by`` groups), computed
-    without a single-task window beyond ``single_task_rows`` rows."""
-    out = ordered_cumsum(df.withColumn("_one", F.lit(1)), order, ["_one"], by=by, single_task_rows=single_task_rows)
+    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in by], *order) \
+        .withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+    inside = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumns({f"_in_{c}": F.sum(F.coalesce(F.col(c), F.lit(0))).over(inside) for c in sum_cols})
+
+    slices = ranged.groupBy("_slice", *by).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(f"_sum_{c}") for c in sum_cols])
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.select(
+        F.col("_slice").alias("_of_slice"), *[F.col(b).alias(f"_of_{i}") for i, b in enumerate(by)],
+        *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in sum_cols],
+        *[F.sum(f"_sum_{c}").over(group).alias(f"{c}{total_suffix}") for c in sum_cols if total_suffix])
+    same = F.col("_slice") == F.col("_of_slice")
+    for i, b in enumerate(by):
+        same = same & F.col(b).eqNullSafe(F.col(f"_of_{i}"))
+    # without groups there is one row per partition
+    joined = summed.join(slices if by else F.broadcast(slices), same)
+    return joined.withColumns({f"{c}{suffix}": F.col(f"_in_{c}") + F.col(f"_before_{c}") for c in sum_cols}) \
+        .drop("_slice", "_of_slice", *[f"_of_{i}" for i in range(len(by))],
+              *[f"{part}_{c}" for part in ("_in", "_before") for c in sum_cols])
+
+
+def row_numbers(df: DataFrame, order: list[Column], by: list[str] | None = None, name: str = "row_number") -> DataFrame:
+    """1-based position of each row in ``order`` (within ``by`` groups), without a task per group."""
+    out = ordered_cumsum(df.withColumn("_one", F.lit(1)), order, ["_one"], by=by)
     return out.withColumn(name, F.col("_one_cum").cast("long")).drop("_one", "_one_cum")
 
 

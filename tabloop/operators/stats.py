@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabloop.operators.group_join import join_groups
+
 
 def group_moments(df: DataFrame, y: str, xs: list[str], by: list[str]) -> DataFrame:
     """Per group: n, means, and centred sums of products of y and xs (two passes:
@@ -23,7 +25,7 @@ def group_moments(df: DataFrame, y: str, xs: list[str], by: list[str]) -> DataFr
     cols = [y, *xs]
     clean = df.select(*by, *[F.col(c).cast("double").alias(c) for c in cols]).dropna(subset=cols)
     means = clean.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"_m_{c}") for c in cols])
-    centred = clean.join(means, by)
+    centred = join_groups(clean, means, by)
     centred = centred.select(*by, "_n", *[f"_m_{c}" for c in cols],
                              *[(F.col(c) - F.col(f"_m_{c}")).alias(c) for c in cols])
     prods = [F.sum(F.col(a) * F.col(b)).alias(f"_s_{a}__{b}") for i, a in enumerate(cols) for b in cols[i:]]
@@ -74,7 +76,7 @@ def predict_linear(df: DataFrame, coefs: DataFrame, xs: list[str], by: list[str]
     if not by:
         # one coefficient row: a scalar per coefficient
         return df.withColumn(name, _scalar_prediction(c, xs))
-    return df.join(c, by).withColumn(name, pred).drop("intercept", *[f"coef_{x}" for x in xs])
+    return join_groups(df, c, by).withColumn(name, pred).drop("intercept", *[f"coef_{x}" for x in xs])
 
 
 def _scalar_prediction(coefs: DataFrame, xs: list[str]) -> Column:

@@ -24,24 +24,24 @@ from tabloop.operators.sequence import ordered_cumsum, row_numbers, top_k_per_gr
 from tabloop.operators.stats import ols_by_group
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 1_000_000])
-def test_ordered_cumsum_matches_python(spark, single_task_rows):
+def test_ordered_cumsum_matches_python(spark):
     rnd = random.Random(1)
     rows = [(i, rnd.choice([None, "a", "b", "c"]), rnd.randint(0, 5)) for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, g string, v long")
-    got = {r.id: r.v_cum for r in ordered_cumsum(df, [F.col("v").desc(), F.col("id")], ["v"], by=["g"],
-                                                 single_task_rows=single_task_rows).collect()}
+    summed = ordered_cumsum(df, [F.col("v").desc(), F.col("id")], ["v"], by=["g"], total_suffix="_all").collect()
+    got = {r.id: r.v_cum for r in summed}
     for g in {r[1] for r in rows}:
         members = sorted([r for r in rows if r[1] == g], key=lambda r: (-r[2], r[0]))
         total = 0
         for r in members:
             total += r[2]
             assert got[r[0]] == total
+        assert {r.v_all for r in summed if r.g == g} == {total}
 
 
 def test_row_numbers_global(spark):
     df = spark.range(0, 500).withColumn("k", (F.col("id") * 7919) % 500)
-    got = row_numbers(df, [F.col("k")], single_task_rows=0).select("k", "row_number").collect()
+    got = row_numbers(df, [F.col("k")]).select("k", "row_number").collect()
     assert all(r.row_number == r.k + 1 for r in got)
 
 
@@ -245,21 +245,49 @@ def test_feature_expressions(spark):
     assert got[0].f == "а b" and got[2].k == "home" and got[0].k == "auto"
 
 
-def test_quantiles_both_methods_match_numpy(spark):
+def test_quantiles_match_numpy(spark):
     from tabloop.operators.quantiles import quantiles
     rnd = random.Random(0)
     rows = [(rnd.choice(["a", "b", None]), rnd.choice([None, float(rnd.randint(0, 50)), rnd.random()]))
             for _ in range(3000)] + [("c", 1.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0, 0.1, 0.25, 0.5, 0.99, 1]
-    from tabloop.operators.quantiles import quantiles_by_ranks
-    for method in ("aggregate", "ranks", "partitioned"):
-        out = quantiles_by_ranks(df, "v", probs, ["g"], single_task_rows=0) if method == "partitioned" else \
-            quantiles(df, "v", probs, ["g"], method=method)
-        got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in out.collect()}
-        for g in {r[0] for r in rows}:
-            vals = [v for k, v in rows if k == g and v is not None]
-            assert np.allclose(got[g], np.quantile(vals, probs))
+    got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in quantiles(df, "v", probs, ["g"]).collect()}
+    for g in {r[0] for r in rows}:
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert np.allclose(got[g], np.quantile(vals, probs))
+
+
+def test_quantiles_without_values_are_null(spark):
+    from tabloop.operators.quantiles import quantiles
+    df = spark.createDataFrame([("a", None), ("b", 2.0)], "g string, v double")
+    assert {r.g: r.q0 for r in quantiles(df, "v", [0.5], ["g"]).collect()} == {"a": None, "b": 2.0}
+    assert [r.q0 for r in quantiles(df.where("false"), "v", [0.5]).collect()] == [None]
+
+
+@pytest.mark.parametrize("most", [2, 3])
+def test_group_figures_reach_rows_without_moving_them(spark, monkeypatch, most):
+    from tabloop.operators import group_join
+    monkeypatch.setattr(group_join, "BROADCAST_GROUPS", most)
+    rows = spark.range(300).withColumn("g", F.least(F.col("id"), F.lit(2)))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the groups' size were unknown
+    try:
+        joined = group_join.join_groups(rows, rows.groupBy("g").agg(F.count("id").alias("n")), ["g"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == (most == 3)
+        assert {(r.g, r.n) for r in joined.collect()} == {(0, 1), (1, 1), (2, 298)} and joined.count() == 300
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_unrelated_columns_have_no_phik():
+    from tabloop.plans.crash_models import phik_from_table
+    rng = np.random.default_rng(8)
+    for _ in range(5):
+        table = np.histogram2d(rng.integers(0, 10, 1000), rng.integers(0, 10, 1000), bins=10)[0]
+        assert phik_from_table(table) < 0.2
+    assert phik_from_table(np.diag([100.0] * 5)) > 0.99
 
 
 def test_permutation_shapley_adds_up(spark):
