@@ -265,9 +265,10 @@ def repeated_passages(docs: DataFrame, length: int = 50, digest: bool = False) -
     frequent = counts.where((F.col("copies") > 1) & (F.col("copies") > limit))  # fewer than MANY_COPIES rows
     once = docs.join(F.broadcast(frequent.select("key", "first_id")), "key", "left").where("first_id is null or first_id = id").drop("first_id")
     groups = group_documents(once, ["key"])
-    owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     answered = "group int, kind string, keys binary, numbers binary, n_keys long, n_total long"
     known = checkpoint(totals(groups, lambda table: anchors(table, length), WIDTH, lambda kind, sent, total, groups_with: total > sent))
+    # as many owners as groups, so that an owner's share doesn't grow with the corpus
+    owners = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (known.agg(F.max("group")).first()[0] or 0) + 1)
     sent = groups.groupBy("group").cogroup(known.groupBy("group")).applyInArrow(
         lambda table, received: send(table, received, length, owners), "group int, owner int, keys binary, counts binary, ids binary, contents binary")
     verdicts = sent.groupBy("owner").applyInArrow(lambda table: judge(table, length), answered)
