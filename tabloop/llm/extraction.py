@@ -7,12 +7,14 @@ and go from every page, as do elements that say themselves that they aren't arti
 advertising, reader comments and the like).
 
 The merged trees are counts per host, path and value, summed within tasks first, so a host may have any share of pages.
+Pages of a host with the same content count once, or an article with many copies would look like template.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -128,9 +130,20 @@ class Page:
             if tag == name:
                 break
 
-    def article(self, template: frozenset[str] = frozenset()) -> str:
-        """The text without the branches in `template`, and only from article or main elements if those have text."""
-        kept = [(path, text) for path, text in self.blocks if not template or not any(above in template for above in branches(path))]
+    def outline(self) -> str:
+        """Hashes of the child sequences and of the texts by path; the same for pages with the same content."""
+        found: tuple[dict, dict] = defaultdict(set), defaultdict(set)
+        for values, pairs in zip(found, (self.styles, self.blocks)):
+            for path, value in pairs:
+                values[path].add(xxhash.xxh64_intdigest(value.encode("utf-8", "surrogatepass")) >> 1)
+        return json.dumps([{path: sorted(values[path]) for path in sorted(values)} for values in found])
+
+    def article(self, turns: frozenset[str] = frozenset()) -> str:
+        """The text that isn't template, and only from article or main elements if those have text.
+
+        Template begins or ends at each path in `turns`. A page with nothing else keeps its text.
+        """
+        kept = [(path, text) for path, text in self.blocks if not turns or sum(above in turns for above in branches(path)) % 2 == 0] or self.blocks
         main = [text for path, text in kept if re.search("/(?:article|main)(?:/|$)", path)]
         return " ".join(main or [text for _, text in kept])
 
@@ -146,29 +159,36 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, r"://([^/?#]*)", 1))
 
 
+def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct outlines of a batch by host."""
+    for batch in batches:
+        found = {(site, Page(html).outline()) for site, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()) if html}
+        yield pa.RecordBatch.from_pylist([{"host": site, "outline": outline} for site, outline in found], pa.schema({"host": pa.string(), "outline": pa.string()}))
+
+
 def observations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many pages of a batch have each value at each node; kind 0 counts pages, 1 child sequences, 2 texts."""
+    """How many outlines of a batch have each value at each node; kind 0 counts pages, 1 child sequences, 2 texts."""
     for batch in batches:
         counts: Counter[tuple] = Counter()
-        for site, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            page, seen = Page(html or ""), set()
-            for path, style in page.styles:
-                seen |= {(path, 0, 0), (path, 1, xxhash.xxh64_intdigest(style) >> 1)}
-            for path, text in page.blocks:
-                value = xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
-                seen |= {(above, 2, value) for above in branches(path)}
+        for site, outline in zip(batch["host"].to_pylist(), batch["outline"].to_pylist()):
+            styles, texts = json.loads(outline)
+            seen = {(path, 0, 0) for path in styles} | {(path, 1, value) for path, values in styles.items() for value in values}
+            for path, values in texts.items():
+                seen |= {(above, 2, value) for above in branches(path) for value in values}
             counts.update((site, *x) for x in seen)
         columns = zip(*((*key, n) for key, n in counts.items())) if counts else [[]] * 5
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64()))],
                                          ["host", "path", "kind", "value", "n"])
 
 
-def template_branches(pages: DataFrame) -> DataFrame:
-    """(host, path, importance) of the unimportant nodes of each host's style tree; `pages` has host and html.
+def template_turns(pages: DataFrame) -> DataFrame:
+    """(host, path) of the nodes of each host's style tree where template begins or ends; `pages` has host and html.
 
-    A node seen on fewer than MIN_PAGES pages is never unimportant.
+    Unimportant nodes are template. An important node below one isn't, so no menu takes an article with it. Nodes seen on
+    fewer than MIN_PAGES different pages are like the node above.
     """
-    seen = pages.select("host", "html").mapInArrow(observations, "host string, path string, kind int, value long, n long")
+    distinct = pages.select("host", "html").mapInArrow(outlines, "host string, outline string").distinct()
+    seen = distinct.mapInArrow(observations, "host string, path string, kind int, value long, n long")
     n, kind = F.col("n"), F.col("kind")
     spread = n * F.log(n)
 
@@ -181,12 +201,14 @@ def template_branches(pages: DataFrame) -> DataFrame:
     presentation = (F.log("styles") - F.col("style_spread") / F.col("styles")) / F.log("pages")
     content = 1 - F.col("text_spread") / F.col("texts") / F.log("pages")
     importance = PRESENTATION_SHARE * presentation + (1 - PRESENTATION_SHARE) * content
-    return nodes.select("host", "path", importance.alias("importance")).where(F.col("importance") < LEAST_IMPORTANCE)
+    nodes = checkpoint(nodes.select("host", "path", F.regexp_replace("path", "/[^/]*$", "").alias("parent"), (importance < LEAST_IMPORTANCE).alias("template")))
+    above = nodes.select("host", F.col("path").alias("parent"), F.col("template").alias("above"))
+    return nodes.join(above, ["host", "parent"], "left").where(F.col("template") != F.coalesce("above", F.lit(False))).select("host", "path")
 
 
 @F.pandas_udf(StringType())
-def _main_text(html: pd.Series, template: pd.Series) -> pd.Series:
-    return pd.Series([Page(page or "").article(frozenset(() if paths is None else paths)) for page, paths in zip(html, template)], dtype=object)
+def _main_text(html: pd.Series, turns: pd.Series) -> pd.Series:
+    return pd.Series([Page(page or "").article(frozenset(() if paths is None else paths)) for page, paths in zip(html, turns)], dtype=object)
 
 
 main_text = _main_text.asNondeterministic()  # else each use of the text, such as its length, parses the page again
@@ -198,10 +220,10 @@ def extract(pages: DataFrame) -> DataFrame:
     Pages without a host in their url share a tree.
     """
     pages = pages.select("page_id", "url", "html", F.coalesce(host(F.col("url")), F.lit("")).alias("host"))
-    template = checkpoint(template_branches(pages).groupBy("host").agg(F.collect_list("path").alias("template")))
-    if template.count() <= BROADCAST_ROWS:
-        template = F.broadcast(template)
-    return pages.join(template, "host", "left").select("page_id", "url", main_text("html", "template").alias("text"))
+    turns = checkpoint(template_turns(pages).groupBy("host").agg(F.collect_list("path").alias("turns")))
+    if turns.count() <= BROADCAST_ROWS:
+        turns = F.broadcast(turns)
+    return pages.join(turns, "host", "left").select("page_id", "url", main_text("html", "turns").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

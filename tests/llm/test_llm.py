@@ -225,3 +225,20 @@ def test_main_text(spark):
     got = {r.page_id: r.text for r in extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Title {i} One & Title {i} two lines bc" for i in range(12)} | {50: "", 51: "only this", 52: ""}
     assert extraction.Page("<nav>a<ul><li>b</nav><main><header>T</header><article class=comment>c</article><p>x</main><footer>f").article() == "x"
+
+
+def texts_of(spark, pages):
+    rows = [(i, f"http://{site}.example/{i}", html) for i, (site, html) in enumerate(pages)]
+    return [r.text for r in extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_copied_pages_keep_their_articles(spark):
+    # invented pages: one article many times among few others, one alone on its site, and short articles below a long menu
+    page = "<html><body><section><p>{}</p></section></body></html>"
+    menu = "<html><body><div><ul>" + "".join(f"<li>Part {i}" for i in range(40)) + "</ul><p>{0}</p></div><h6>{0}</h6></body></html>"
+    pages = ([("many", page.format("copied"))] * 34 + [("many", page.format(f"own {i}")) for i in range(6)] + [("one", page.format("alone"))] * 9
+             + [("menu", menu.format(f"short {i}")) for i in range(9)])
+    assert texts_of(spark, pages) == ["copied"] * 34 + [f"own {i}" for i in range(6)] + ["alone"] * 9 + [f"short {i} short {i}" for i in range(9)]
+    # all texts of the first page are on the others too
+    shared = [("shared", f"<body><p>same</p>{f'<h2>{i}</h2>' if i else ''}</body>") for i in range(12)]
+    assert texts_of(spark, shared) == ["same", *map(str, range(1, 12))]
