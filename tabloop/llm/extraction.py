@@ -16,6 +16,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
@@ -37,6 +38,8 @@ NEVER = {"head", "nav", "footer", "aside", "form", "button", "select", "template
 # an open element on the left ends where one on the right begins
 CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 HOLDS_ITEMS = {"ul", "ol", "dl", "table"}
+HOLDS_BLOCKS = {"article", "section", "div", "main", "body", "header"} | NEVER
+IN_LINES = {"button", "select", "template", "svg", "object", "audio", "video", "canvas"}  # may stand inside a paragraph
 # words in class, id or role that name parts beside the article
 ASIDE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
          "contentinfo", "cookie", "cookies", "consent", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation",
@@ -61,19 +64,28 @@ def told_aside(tag: str, attributes: str, in_article: bool) -> bool:
             or any(not names.isdisjoint(WORDS.findall(found.get(name, ""))) for name in ("class", "id", "role")))
 
 
+@dataclass(slots=True)
+class Aside:
+    """What a page had when an aside began, to go back to at its end."""
+
+    blocks: int
+    styles: int
+    siblings: int
+    text: list[str]
+
+
 class Page:
     """Blocks of text with their paths, and the child sequence of each element; asides are left out."""
 
     def __init__(self, html: str):
         self.blocks: list[tuple[str, str]] = []
         self.styles: list[tuple[str, str]] = []
-        self.open: list[tuple[str, str, list[str]]] = [("", "", [])]
+        self.open: list[tuple[str, str, list[str], Aside | None]] = [("", "", [], None)]
         self.text: list[str] = []
-        place = skipped = 0  # skipped: how many elements are open inside an aside, itself included
-        aside = ""
+        place = 0
         while found := TAG.search(html, place):
             closing, name, attributes = found.groups()
-            if not skipped and found.start() > place:
+            if found.start() > place:
                 self.text.append(html[place:found.start()])
             place = found.end()
             if not name:
@@ -82,20 +94,13 @@ class Page:
             if not closing and name in RAW and not attributes.endswith("/"):
                 end = re.compile(f"</{name}[^>]*>", re.I).search(html, place)
                 place = end.end() if end else len(html)
-            elif skipped:
-                skipped += 0 if name != aside else -1 if closing else not attributes.endswith("/")
             elif name in VOID:
                 self.text.append(" ")
             elif closing:
                 self.close(name)
-            elif told_aside(name, attributes, any(tag == "article" for tag, *_ in self.open)):
-                if name not in INLINE:
-                    self.end_block()
-                aside, skipped = name, int(not attributes.endswith("/"))
-            elif name not in INLINE:
-                self.begin(name)
-        if not skipped:
-            self.text.append(html[place:])
+            else:
+                self.begin(name, attributes)
+        self.text.append(html[place:])
         while len(self.open) > 1:
             self.close(self.open[-1][0])
         self.end_block()
@@ -107,26 +112,44 @@ class Page:
                 self.blocks.append((self.open[-1][1], text))
             self.text = []
 
-    def begin(self, name: str) -> None:
-        self.end_block()
+    def begin(self, name: str, attributes: str) -> None:
+        aside = told_aside(name, attributes, any(tag == "article" for tag, *_ in self.open))
+        if name not in INLINE:
+            self.end_block()
+            if name not in IN_LINES:
+                self.end_before(name)
+        elif not aside and all(tag != name for tag, *_ in self.open):
+            return  # inline elements are open only as asides, and inside those of the same name
+        if aside and attributes.endswith("/"):
+            return
+        _, path, children, _ = self.open[-1]
+        before = Aside(len(self.blocks), len(self.styles), len(children), self.text) if aside else None
+        if aside:
+            self.text = []
+        if not children or children[-1] != name:  # a row of like children is one style whatever its length
+            children.append(name)
+        self.open.append((name, f"{path}/{name}", [], before))
+
+    def end_before(self, name: str) -> None:
+        """Closes the elements whose end tag may be left out before an element `name`."""
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.open[depth][0]
-            if tag in HOLDS_ITEMS or tag in ("article", "section", "div", "main", "body"):
+            if tag in HOLDS_ITEMS or tag in HOLDS_BLOCKS:
                 break
             if tag in CLOSED_BY and (CLOSED_BY[tag] is None or name in CLOSED_BY[tag]):
                 self.close(tag)
-        _, path, children = self.open[-1]
-        if not children or children[-1] != name:  # a row of like children is one style whatever its length
-            children.append(name)
-        self.open.append((name, f"{path}/{name}", []))
 
     def close(self, name: str) -> None:
-        if name in INLINE or all(tag != name for tag, *_ in self.open):
+        if all(tag != name for tag, *_ in self.open):
             return
-        self.end_block()
         while True:
-            tag, path, children = self.open.pop()
-            self.styles.append((path, " ".join(children)))
+            self.end_block()
+            tag, path, children, before = self.open.pop()
+            if before:
+                del self.blocks[before.blocks:], self.styles[before.styles:], self.open[-1][2][before.siblings:]
+                self.text = before.text
+            else:
+                self.styles.append((path, " ".join(children)))
             if tag == name:
                 break
 

@@ -242,3 +242,15 @@ def test_copied_pages_keep_their_articles(spark):
     # all texts of the first page are on the others too
     shared = [("shared", f"<body><p>same</p>{f'<h2>{i}</h2>' if i else ''}</body>") for i in range(12)]
     assert texts_of(spark, shared) == ["same", *map(str, range(1, 12))]
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<p class=notice>Hi<p>Article</p><p>goes on</p>", "Article goes on"),
+    ("<ul><li class=ad>Buy<li>First<li>second</ul><p>end", "First second end"),
+    ("<div><p class=notice>Hi</div><p>Article", "Article"),
+    ("<p>one <span class=ad>x<span>y</span>z</span>two<p>a<span class=ad>x<p>b", "one two a b"),
+    ("<p>one <button>x</button>two <svg><g><path/></g></svg>three", "one two three"),
+    ("<div class=ad><div>x</div>y</div>text", "text"),
+])
+def test_asides_end_where_html_ends_them(html, text):
+    assert extraction.Page(html).article() == text
