@@ -29,6 +29,7 @@ from pyspark.sql.types import StringType
 from tabloop.llm.tables import checkpoint, read
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
+ARTICLE = re.compile("/(?:article|main)(?:/|$)")
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -40,34 +41,42 @@ CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 HOLDS_ITEMS = {"ul", "ol", "dl", "table"}
 HOLDS_BLOCKS = {"article", "section", "div", "main", "body", "header"} | NEVER
 IN_LINES = {"button", "select", "template", "svg", "object", "audio", "video", "canvas"}  # may stand inside a paragraph
-# words in class, id or role that name parts beside the article
-ASIDE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
-         "contentinfo", "cookie", "cookies", "consent", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation",
+# classes, ids and roles that name parts beside the article; longer names such as has-sidebar say too little
+ASIDE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "complementary",
+         "contentinfo", "cookie", "cookies", "consent", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation",
          "newsletter", "notice", "notification", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe",
          "widget"}
-WORDS = re.compile("[a-z0-9]+")
+COMMENTS = {"comment", "comments", "disqus"}
 MIN_PAGES = 8
 LEAST_IMPORTANCE = 0.2
 PRESENTATION_SHARE = 0.1
 BROADCAST_ROWS = 100_000
 
 
-def told_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element says that it isn't part of an article."""
-    if tag in NEVER or tag == "header" and not in_article:
-        return True
+def told_aside(tag: str, attributes: str, in_article: bool) -> str:
+    """Whether an element says that it isn't part of an article: "" if not, "comments" for those of readers, "aside" for
+    what may hold other articles, and "unclear" for what is no aside if it holds an article."""
+    if tag in NEVER and tag != "form":
+        return "aside"
+    unclear = "aside" if in_article else "unclear"
+    if tag == "form" or tag == "header" and not in_article:
+        return unclear
     if not attributes or attributes.isspace():
-        return False
-    names = {"comment", "comments"} if tag == "article" else set() if tag in ("html", "body", "main") else ASIDE
+        return ""
     found = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes)}
-    return ("hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "")
-            or any(not names.isdisjoint(WORDS.findall(found.get(name, ""))) for name in ("class", "id", "role")))
+    names = {name for kind in ("class", "id", "role") for name in found.get(kind, "").split()}
+    whole = tag in ("html", "body", "main")
+    if not whole and not names.isdisjoint(COMMENTS):
+        return "comments"
+    hidden = "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "")
+    return unclear if hidden or not whole and tag != "article" and not names.isdisjoint(ASIDE) else ""
 
 
 @dataclass(slots=True)
 class Aside:
     """What a page had when an aside began, to go back to at its end."""
 
+    kind: str
     blocks: int
     styles: int
     siblings: int
@@ -82,6 +91,7 @@ class Page:
         self.styles: list[tuple[str, str]] = []
         self.open: list[tuple[str, str, list[str], Aside | None]] = [("", "", [], None)]
         self.text: list[str] = []
+        self.spare: list[tuple[str, str]] = []  # articles inside asides
         place = 0
         while found := TAG.search(html, place):
             closing, name, attributes = found.groups()
@@ -104,6 +114,7 @@ class Page:
         while len(self.open) > 1:
             self.close(self.open[-1][0])
         self.end_block()
+        self.blocks = self.blocks or self.spare
 
     def end_block(self) -> None:
         if self.text:
@@ -122,14 +133,24 @@ class Page:
             return  # inline elements are open only as asides, and inside those of the same name
         if aside and attributes.endswith("/"):
             return
+        if name in ("article", "main") and not aside:
+            self.keep_around(name)
         _, path, children, _ = self.open[-1]
-        before = Aside(len(self.blocks), len(self.styles), len(children), self.text) if aside else None
+        before = Aside(aside, len(self.blocks), len(self.styles), len(children), self.text) if aside else None
         if aside:
             self.text = []
         if not children or children[-1] != name:  # a row of like children is one style whatever its length
             children.append(name)
         self.open.append((name, f"{path}/{name}", [], before))
 
+    def keep_around(self, name: str) -> None:
+        """What holds an article is no aside unless that is certain; what holds the main part never is."""
+        for depth, (tag, path, children, before) in enumerate(self.open):
+            if before and (before.kind == "unclear" or name == "main"):
+                self.open[depth] = tag, path, children, None
+                self.text = before.text + self.text
+        self.end_block()
+
     def end_before(self, name: str) -> None:
         """Closes the elements whose end tag may be left out before an element `name`."""
         for depth in range(len(self.open) - 1, 0, -1):
@@ -146,6 +167,8 @@ class Page:
             self.end_block()
             tag, path, children, before = self.open.pop()
             if before:
+                if before.kind != "comments":
+                    self.spare += [block for block in self.blocks[before.blocks:] if ARTICLE.search(block[0], len(path))]
                 del self.blocks[before.blocks:], self.styles[before.styles:], self.open[-1][2][before.siblings:]
                 self.text = before.text
             else:
@@ -167,7 +190,7 @@ class Page:
         Template begins or ends at each path in `turns`. A page with nothing else keeps its text.
         """
         kept = [(path, text) for path, text in self.blocks if not turns or sum(above in turns for above in branches(path)) % 2 == 0] or self.blocks
-        main = [text for path, text in kept if re.search("/(?:article|main)(?:/|$)", path)]
+        main = [text for path, text in kept if ARTICLE.search(path)]
         return " ".join(main or [text for _, text in kept])
 
 

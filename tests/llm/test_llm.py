@@ -254,3 +254,19 @@ def test_copied_pages_keep_their_articles(spark):
 ])
 def test_asides_end_where_html_ends_them(html, text):
     assert extraction.Page(html).article() == text
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<div class='content has-sidebar'><p>A</div>", "A"),
+    ("<div id=page-with-menu><div class=elementor-widget-container><p>A</div></div>", "A"),
+    ("<div class='content widget'><h1>T</h1><article>A</article></div>", "A"),
+    ("<main><div class='menu'><h1>T</h1><article>A</article></div></main>", "T A"),
+    ("<form id=all><div hidden><main>A</main></div></form>", "A"),
+    ("<nav>n<main>A</main></nav>", "A"),
+    ("<nav>n<article>A</article>", "A"),
+    ("<article>A<div class=related><article>B</article></div></article><aside><article>C</article></aside>", "A"),
+    ("<article>A</article><div class='comments'><article>c</article></div>", "A"),
+    ("<div class='box sidebar'>s</div><p>A", "A"),
+])
+def test_layout_names_take_no_article(html, text):
+    assert extraction.Page(html).article() == text
