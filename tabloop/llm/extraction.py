@@ -47,7 +47,7 @@ ASIDE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrum
          "newsletter", "notice", "notification", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe",
          "widget"}
 COMMENTS = {"comment", "comments", "disqus"}
-MIN_PAGES = 8
+UNSEEN_TEXTS = 0.5  # each node counts as if it held so many more texts, of one page alone; matters where few were seen
 LEAST_IMPORTANCE = 0.2
 PRESENTATION_SHARE = 0.1
 BROADCAST_ROWS = 100_000
@@ -230,8 +230,8 @@ def observations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def template_turns(pages: DataFrame) -> DataFrame:
     """(host, path) of the nodes of each host's style tree where template begins or ends; `pages` has host and html.
 
-    Unimportant nodes are template. An important node below one isn't, so no menu takes an article with it. Nodes seen on
-    fewer than MIN_PAGES different pages are like the node above.
+    Unimportant nodes are template. An important node below one isn't, so no menu takes an article with it. Nodes of a
+    single page are like the node above.
     """
     distinct = pages.select("host", "html").mapInArrow(outlines, "host string, outline string").distinct()
     seen = distinct.mapInArrow(observations, "host string, path string, kind int, value long, n long")
@@ -243,9 +243,9 @@ def template_turns(pages: DataFrame) -> DataFrame:
 
     nodes = (seen.groupBy("host", "path", "kind", "value").agg(F.sum("n").alias("n")).groupBy("host", "path")
              .agg(of(0, n).alias("pages"), of(1, n).alias("styles"), of(1, spread).alias("style_spread"), of(2, n).alias("texts"), of(2, spread).alias("text_spread"))
-             .where((F.col("pages") >= MIN_PAGES) & (F.col("texts") > 0)))
+             .where((F.col("pages") > 1) & (F.col("texts") > 0)))
     presentation = (F.log("styles") - F.col("style_spread") / F.col("styles")) / F.log("pages")
-    content = 1 - F.col("text_spread") / F.col("texts") / F.log("pages")
+    content = 1 - F.col("text_spread") / (F.col("texts") + UNSEEN_TEXTS) / F.log("pages")
     importance = PRESENTATION_SHARE * presentation + (1 - PRESENTATION_SHARE) * content
     nodes = checkpoint(nodes.select("host", "path", F.regexp_replace("path", "/[^/]*$", "").alias("parent"), (importance < LEAST_IMPORTANCE).alias("template")))
     above = nodes.select("host", F.col("path").alias("parent"), F.col("template").alias("above"))
@@ -267,7 +267,7 @@ def extract(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select("page_id", "url", "html", F.coalesce(host(F.col("url")), F.lit("")).alias("host"))
     turns = checkpoint(template_turns(pages).groupBy("host").agg(F.collect_list("path").alias("turns")))
-    if turns.count() <= BROADCAST_ROWS:
+    if (turns.agg(F.sum(F.size("turns"))).first()[0] or 0) <= BROADCAST_ROWS:
         turns = F.broadcast(turns)
     return pages.join(turns, "host", "left").select("page_id", "url", main_text("html", "turns").alias("text"))
 

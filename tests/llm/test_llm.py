@@ -270,3 +270,12 @@ def test_asides_end_where_html_ends_them(html, text):
 ])
 def test_layout_names_take_no_article(html, text):
     assert extraction.Page(html).article() == text
+
+
+def test_small_sites_lose_their_menus(spark):
+    # invented pages of sites with 2 to 7 pages, with a menu and a side column that only repetition gives away
+    page = "<html><body><div>Start Contact</div><section><h1>Title {0}</h1><p>Story {0}</p></section><table><tr><td>Side<td>column</table></body></html>"
+    pages = [(f"site{size}", page.format(f"{size} {i}")) for size in range(1, 8) for i in range(size)]
+    got = texts_of(spark, pages)
+    assert got[0] == "Start Contact Title 1 0 Story 1 0 Side column"
+    assert got[1:] == [f"Title {size} {i} Story {size} {i}" for size in range(2, 8) for i in range(size)]
