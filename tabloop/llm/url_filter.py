@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from tabloop.llm.tables import checkpoint, read
 
 ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-SUFFIX_CELLS = 4096  # suffixes share so many cells of statistics, which bounds the table that goes to every task
+BROADCAST_ROWS = 100_000
 TRAINING_ROWS = 200_000
 SEED = 5
 
@@ -95,16 +95,18 @@ def judge(pages: DataFrame, rules: Sequence[Rule] = RULES, training_rows: int =
     rows = checkpoint(rows.select(
         "page_id", "host", "path", first_rule(host, path, rules).alias("rule"), first_rule(host, path, rules, "verdict").alias("label"),
         lexical_features("url").alias("lexical"), F.xxhash64("url").alias("draw"),
-        *(F.pmod(F.xxhash64(F.substring_index("host", ".", -n)), F.lit(SUFFIX_CELLS)).alias(f"suffix_{n}") for n in (1, 2))))
+        *(F.substring_index("host", ".", -n).alias(f"suffix_{n}") for n in (1, 2))))
     counts = {row.label: row["count"] for row in rows.where("label is not null").groupBy("label").count().collect()}
     shown = ["page_id", "host", "path", "rule"]
     if len(counts) < 2:
         return rows.select(*shown, F.coalesce("label", F.lit(next(iter(counts), "allow"))).alias("verdict"))
     share = counts["block"] / sum(counts.values())
     blocked = (F.col("label") == "block").cast("double")
+    labelled = rows.where("label is not null")
     for name in ("suffix_1", "suffix_2"):
         rate = (F.sum(blocked) + share) / (F.count("label") + 1)
-        rows = rows.join(F.broadcast(rows.where("label is not null").groupBy(name).agg(rate.alias(f"{name}_blocked"))), name, "left")
+        rates = checkpoint(labelled.groupBy(name).agg(rate.alias(f"{name}_blocked")))
+        rows = rows.join(F.broadcast(rates) if rates.count() <= BROADCAST_ROWS else rates, name, "left")
     numbers = F.concat("lexical", F.array(*(F.coalesce(f"{name}_blocked", F.lit(share)) for name in ("suffix_1", "suffix_2"))))
     rows = rows.select(*shown, "label", "draw", array_to_vector(numbers).alias("features"), blocked.alias("blocked"))
     part = min(1.0, training_rows / sum(counts.values()))

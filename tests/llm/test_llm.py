@@ -204,6 +204,16 @@ def test_url_rules_and_trees(spark):
     assert sum((r.verdict == "block") == bool(r.page_id % 2) for r in judged) >= 90
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100_000])
+def test_domains_have_their_own_block_rate(spark, broadcast_rows, monkeypatch):
+    monkeypatch.setattr(url_filter, "BROADCAST_ROWS", broadcast_rows)
+    # invented urls: only the domain tells whether the one without a rule is blocked
+    rules = [url_filter.Rule("block", "com", "/b"), url_filter.Rule("allow", "com", "/a")]
+    urls = [(i, f"http://d{i // 2}.com/{'x' if i % 2 else 'ab'[i // 2 % 2]}") for i in range(20_000, 60_000)]
+    judged = url_filter.judge(spark.createDataFrame(urls, "page_id int, url string"), rules).where("page_id % 2 = 1")
+    assert judged.where("(verdict = 'block') != (floor(page_id / 2) % 2 = 1)").count() == 0
+
+
 def test_scores_of_the_language_model(docs, empty):
     training = F.coalesce(F.col("doc_id") % 3 != 0, F.lit(True))
     learnt = Counter(w for i, t in ROWS if i is None or i % 3 for w in [*(t or "").encode().lower().split(), None])
