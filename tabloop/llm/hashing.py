@@ -7,18 +7,17 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
-_powers = np.ones((2, 1), np.uint64)
+SLICE = 1 << 16  # work goes on in parts that stay in the processor's cache
 
 
-def powers(size: int) -> np.ndarray:
-    """The first powers of BASE and of its inverse modulo 2 ** 64."""
-    global _powers
-    if _powers.shape[1] < size:
-        steps = np.full((2, size), np.uint64(BASE))
-        steps[1] = np.uint64(INVERSE)
-        steps[:, 0] = 1
-        _powers = np.multiply.accumulate(steps, axis=1, out=steps)
-    return _powers[:, :size]
+def powers(base: int, size: int) -> np.ndarray:
+    """The first `size` powers of `base` modulo 2 ** 64."""
+    steps = np.full(size, base & (1 << 64) - 1, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps, out=steps)
+
+
+FORWARD, BACK = powers(BASE, SLICE), powers(INVERSE, SLICE)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -31,20 +30,29 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class Hashes:
-    """Hashes of the strings data[start:end]; equal strings have equal hashes wherever they stand."""
+    """Hashes of the strings data[start:end]; equal strings have equal hashes wherever they stand.
+
+    `data` holds bytes, or 64-bit hashes of words for hashes of word sequences.
+    """
 
     def __init__(self, data: np.ndarray):
-        forward, self.back = powers(len(data) + 1)
+        slices = len(data) // SLICE + 1
+        forward, self.back = powers(pow(BASE, SLICE, 1 << 64), slices), powers(pow(INVERSE, SLICE, 1 << 64), slices)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        for begin in range(0, len(data), 1 << 16):  # in parts that stay in the processor's cache
-            end = min(len(data), begin + (1 << 16))
-            part = BYTE_VALUES[data[begin:end]] * forward[begin:end]
+        for number, begin in enumerate(range(0, len(data), SLICE)):
+            end = min(len(data), begin + SLICE)
+            part = data[begin:end] if data.dtype == np.uint64 else BYTE_VALUES[data[begin:end]]
+            part = part * FORWARD[:end - begin] * forward[number]
             part[:1] += self.sums[begin:begin + 1]
             np.cumsum(part, out=self.sums[begin + 1:end + 1])
 
+    def moved(self, sums: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """`sums` as they would be if each string began at 0 instead of `start`."""
+        return sums * BACK[start & SLICE - 1] * self.back[start >> 16]
+
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.back[start])
+        return mix(self.moved(self.sums[end] - self.sums[start], start))
 
     def grams(self, size: int, begin: int, end: int) -> np.ndarray:
-        """Of all strings of `size` bytes inside data[begin:end]."""
-        return mix((self.sums[begin + size:end + 1] - self.sums[begin:end + 1 - size]) * self.back[begin:end + 1 - size])
+        """Of all strings of `size` items inside data[begin:end]."""
+        return mix(self.moved(self.sums[begin + size:end + 1] - self.sums[begin:end + 1 - size], np.arange(begin, end + 1 - size)))
