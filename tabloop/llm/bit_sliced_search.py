@@ -111,7 +111,7 @@ def quantised(embedding: Column) -> Column:
     """floor(SCALE * x) of each component; null for a vector that is null or has a null or non-finite component."""
     x = F.transform(embedding, lambda v: v.cast("double"))
     usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return F.when(usable, F.transform(x, lambda v: F.floor(v * SCALE).cast("int")))
+    return F.when(usable, F.transform(x, lambda v: F.floor(v * SCALE)))
 
 
 def search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:

@@ -28,6 +28,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 SYMBOLS = "#*$%&|<>"
 SYMBOL_RUN = re.compile(f"[{re.escape(SYMBOLS)}]+")
 WHITE_SPACE = " \t\n\v\f\r"
+STARTS = (0.6, 0.8, 0.95)
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -112,26 +113,35 @@ class LabelModel:
         return total
 
 
-def fit(patterns: dict[tuple[int, ...], int], iterations: int = 200, start: float = 0.8) -> LabelModel:
+def fit(patterns: dict[tuple[int, ...], int], iterations: int = 500, starts: Sequence[float] = STARTS) -> LabelModel:
     """Expectation-maximisation over counts of vote patterns, for votes that are independent given the true class.
 
-    Every rule starts as right with probability `start` when it votes; one pseudo-count per cell keeps estimates
-    inside (0, 1). Without any document all weights are those of the start.
+    Every rule starts as right with a probability of `starts` when it votes. Some starts end where all documents are
+    good, so the likeliest result of all starts counts. One pseudo-count per cell keeps estimates inside (0, 1). Without
+    any document all weights are those of the first start.
     """
     n_rules = len(next(iter(patterns), ()))
     votes = np.array(list(patterns), np.int64).reshape(len(patterns), n_rules)
     counts = np.array(list(patterns.values()), np.float64)
-    prior = 0.8
-    table = np.tile(np.array([[start, 0.5, 1 - start], [1 - start, 0.5, start]])[:, None, :], (1, n_rules, 1))
-    for _ in range(iterations if len(counts) else 0):
-        logs = np.log([1 - prior, prior])[:, None] + sum(np.log(table[:, j, votes[:, j] + 1]) for j in range(n_rules))
-        good = 1 / (1 + np.exp(logs[0] - logs[1]))
-        share = np.stack([counts * (1 - good), counts * good])
-        new = np.stack([[np.bincount(votes[:, j] + 1, side, 3) for j in range(n_rules)] for side in share]) + 1.0
-        new /= new.sum(axis=2, keepdims=True)
-        before, prior, table = table, float((share[1].sum() + 1) / (counts.sum() + 2)), new
-        if np.abs(before - table).max() < 1e-9:
-            break
+
+    def class_logs(prior: float, table: np.ndarray) -> np.ndarray:
+        return np.log([1 - prior, prior])[:, None] + sum(np.log(table[:, j, votes[:, j] + 1]) for j in range(n_rules))
+
+    def run(start: float) -> tuple[float, float, np.ndarray]:
+        prior = 0.8
+        table = np.tile(np.array([[start, 0.5, 1 - start], [1 - start, 0.5, start]])[:, None, :], (1, n_rules, 1))
+        for _ in range(iterations if counts.sum() else 0):
+            logs = class_logs(prior, table)
+            good = 1 / (1 + np.exp(logs[0] - logs[1]))
+            share = np.stack([counts * (1 - good), counts * good])
+            new = np.stack([[np.bincount(votes[:, j] + 1, side, 3) for j in range(n_rules)] for side in share]) + 1.0
+            new /= new.sum(axis=2, keepdims=True)
+            before, prior, table = table, float((share[1].sum() + 1) / (counts.sum() + 2)), new
+            if np.abs(before - table).max() < 1e-9:
+                break
+        return float((counts * np.logaddexp(*class_logs(prior, table))).sum()), prior, table
+
+    _, prior, table = max(map(run, starts), key=lambda found: found[0])
     weights = np.log(table[1]) - np.log(table[0])
     return LabelModel(float(np.log(prior / (1 - prior))), tuple({v: float(w[v + 1]) for v in (-1, 0, 1)} for w in weights))
 

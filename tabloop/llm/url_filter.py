@@ -2,7 +2,8 @@
 
 The urls that rules judge are the labels. The trees see only the url's letters: its length and depth, its share of
 digits, the entropy of its characters, its number of parameters, and how often labelled urls with the same host suffix
-were blocked. They never see which rule made a label.
+were blocked. They never see which rule made a label, and no url's own label is part of its figures: those come from
+the other folds of labelled urls. Where a domain has labels, they shift the trees' probability a little.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -24,6 +25,8 @@ from tabloop.llm.tables import checkpoint, read
 ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BROADCAST_ROWS = 100_000
 TRAINING_ROWS = 200_000
+FOLDS = 5
+DOMAIN_WEIGHT = 0.2  # of the domain's own block rate against the trees' probability
 SEED = 5
 
 
@@ -102,18 +105,27 @@ def judge(pages: DataFrame, rules: Sequence[Rule] = RULES, training_rows: int =
         return rows.select(*shown, F.coalesce("label", F.lit(next(iter(counts), "allow"))).alias("verdict"))
     share = counts["block"] / sum(counts.values())
     blocked = (F.col("label") == "block").cast("double")
-    labelled = rows.where("label is not null")
+    labelled, fold = rows.where("label is not null"), F.pmod("draw", F.lit(FOLDS))
     for name in ("suffix_1", "suffix_2"):
-        rate = (F.sum(blocked) + share) / (F.count("label") + 1)
-        rates = checkpoint(labelled.groupBy(name).agg(rate.alias(f"{name}_blocked")))
+        sums = [F.array(*(F.sum(F.when(fold == i, value).otherwise(0.0)) for i in range(FOLDS))).alias(f"{name}_{kind}")
+                for kind, value in (("blocked", blocked), ("labelled", F.lit(1.0)))]
+        rates = checkpoint(labelled.groupBy(name).agg(*sums))
         rows = rows.join(F.broadcast(rates) if rates.count() <= BROADCAST_ROWS else rates, name, "left")
-    numbers = F.concat("lexical", F.array(*(F.coalesce(f"{name}_blocked", F.lit(share)) for name in ("suffix_1", "suffix_2"))))
-    rows = rows.select(*shown, "label", "draw", array_to_vector(numbers).alias("features"), blocked.alias("blocked"))
+
+    def total(name: str) -> Column:
+        """Over the folds that the url itself isn't labelled in."""
+        own = F.when(F.col("label").isNotNull(), F.get(name, fold)).otherwise(0.0)
+        return F.coalesce(F.aggregate(name, F.lit(0.0), lambda a, b: a + b) - own, F.lit(0.0))
+
+    rates = [(total(f"{name}_blocked") + share) / (total(f"{name}_labelled") + 1) for name in ("suffix_1", "suffix_2")]
+    domain = total("suffix_2_blocked") / F.nullif(total("suffix_2_labelled"), F.lit(0.0))
+    rows = rows.select(*shown, "label", "draw", array_to_vector(F.concat("lexical", F.array(*rates))).alias("features"), blocked.alias("blocked"), domain.alias("domain"))
     part = min(1.0, training_rows / sum(counts.values()))
     sample = checkpoint(rows.where(F.col("label").isNotNull() & (F.pmod("draw", F.lit(1_000_000)) < int(part * 1_000_000))).select("features", "blocked"))
     trees = GBTClassifier(featuresCol="features", labelCol="blocked", maxIter=10, maxDepth=4, seed=SEED).fit(sample)
-    judged = trees.transform(rows)
-    return judged.select(*shown, F.coalesce("label", F.when(F.col("prediction") == 1, "block").otherwise("allow")).alias("verdict"))
+    bad = F.get(vector_to_array("probability"), F.lit(1))
+    bad = F.coalesce(DOMAIN_WEIGHT * F.col("domain") + (1 - DOMAIN_WEIGHT) * bad, bad)
+    return trees.transform(rows).select(*shown, F.coalesce("label", F.when(bad > 0.5, "block").otherwise("allow")).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

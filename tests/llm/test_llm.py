@@ -214,6 +214,36 @@ def test_domains_have_their_own_block_rate(spark, broadcast_rows, monkeypatch):
     assert judged.where("(verdict = 'block') != (floor(page_id / 2) % 2 = 1)").count() == 0
 
 
+def test_letters_tell_urls_of_new_domains_apart(spark):
+    # invented urls, one per domain: long numbers are mostly blocked
+    rules = [url_filter.Rule("block", "com", "/b"), url_filter.Rule("allow", "com", "/a")]
+    looks = RNG.random(6000) < 0.5
+    labels = np.where(RNG.random(6000) < 0.95, looks, ~looks)
+    known = [(i, f"http://d{i}.com/{'ab'[int(bad)]}{'/7311905' * 3 if look else '/long/story'}") for i, (look, bad) in enumerate(zip(looks, labels))]
+    new = [(10_000 + i, f"http://n{i}.org/x{'/7311905' * 3 if i % 2 else '/long/story'}") for i in range(1000)]
+    judged = url_filter.judge(spark.createDataFrame(known + new, "page_id int, url string"), rules).where("page_id >= 10000").collect()
+    assert sum((row.verdict == "block") == bool(row.page_id % 2) for row in judged) >= 900
+
+
+def test_search_takes_large_components(spark):
+    vectors = [[1e7, 1.0], [1.0, 0.5], [-2.0, 1.0], [0.25, 3.0]]
+    found = bit_sliced_search.search(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>"), F.lit(True), k=3).collect()
+    whole = np.floor(np.array(vectors) * 1024).astype(np.int64)
+    for i in range(4):
+        scores = sorted((-int(whole[i] @ whole[j]), j) for j in range(4) if j != i)
+        assert [(row.vec_id, row.score) for row in sorted(found, key=lambda row: row["rank"]) if row.query_id == i] == [(j, -score) for score, j in scores]
+
+
+def test_few_documents_get_the_verdicts_of_many(spark):
+    # invented texts: every twelfth is full of symbols, some have repeated lines or few words
+    texts = [prose(120) if i % 12 else " ".join(word + "#*$"[i % 3] for word in prose(120).split()) for i in range(4000)]
+    texts = [f"{text}\n{text[:80]}\n{text[:80]}" if i % 50 == 7 else text for i, text in enumerate(texts)]
+    measured = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select("doc_id", quality.measures(F.col("text")).alias("quality")).cache()
+    every = {row.doc_id: row.quality.kept for row in quality.judge(measured).collect()}
+    few = {row.doc_id: row.quality.kept for row in quality.judge(measured.where("doc_id < 400")).collect()}
+    assert few == {i: every[i] for i in few} and not any(every[i] for i in range(0, 4000, 12)) and sum(every.values()) > 3600
+
+
 def test_scores_of_the_language_model(docs, empty):
     training = F.coalesce(F.col("doc_id") % 3 != 0, F.lit(True))
     learnt = Counter(w for i, t in ROWS if i is None or i % 3 for w in [*(t or "").encode().lower().split(), None])
