@@ -78,11 +78,15 @@ def keyword_category(col: Column | str, rules: list[tuple[str, str]], default: s
 
 
 def split_type_and_name(col: Column | str) -> tuple[Column, Column]:
-    """Leading lower-case words are the type, the rest (from the first capital) the name."""
-    c = F.trim(_c(col))
-    kind = F.trim(F.regexp_extract(c, r"^([\p{Ll}\s-]*?)\s*(?=\p{Lu}|$)", 1))
-    name = F.regexp_extract(c, r"(\p{Lu}.*)$", 1)
-    return F.nullif(kind, F.lit("")), F.nullif(name, F.lit(""))
+    """The words before the first one with a capital are the type, the rest, unchanged, is the name.
+
+    Without a capital the whole text is the type and the name is null; without words before it the type is null.
+    """
+    c = _c(col)
+    words = r"(?s)^(\s*(?:[^\p{Lu}\s]\S*\s+)*)(\p{Lu}.*)$"
+    name = F.nullif(F.regexp_extract(c, words, 2), F.lit(""))
+    kind = F.trim(F.when(name.isNull(), c).otherwise(F.regexp_extract(c, words, 1)))
+    return F.nullif(kind, F.lit("")), name
 
 
 def parse_number(col: Column | str, percent_scale: float | None = 10.0) -> Column:

@@ -1,114 +1,23 @@
 """Named jobs for the command line: ``python -m tabloop.cli run <name> --data DIR``.
 
-Each job takes a session and the folder of input tables and returns its result
-DataFrame. The streaming jobs are started with ``tabloop.streaming`` instead.
+Every public function of the domain modules that takes a session and the folder of input tables and returns a DataFrame
+is a job under its own name. The streaming jobs are started with ``tabloop.streaming`` instead.
 """
 
 from __future__ import annotations
 
-from tabloop.plans import (classifiers, crash, crash_models, heart, heart_models, marketing, propensity, regression_models,
-                           steel, taxi, text, vectors, wells)
+from inspect import isfunction, signature
+from types import ModuleType
 
-JOBS = {
-    "message_log_cleaning": marketing.message_log_cleaning,
-    "campaign_daily_events": marketing.campaign_daily_events,
-    "campaign_channel_daily_events": marketing.campaign_channel_daily_events,
-    "campaign_reach_estimate": marketing.campaign_reach_estimate,
-    "message_duplicate_report": marketing.message_duplicate_report,
-    "category_code_anomalies": marketing.category_code_anomalies,
-    "price_quantile_trim": marketing.price_quantile_trim,
-    "client_purchase_features": marketing.client_purchase_features,
-    "client_message_features": marketing.client_message_features,
-    "buyer_features": marketing.buyer_features,
-    "message_response_features": marketing.message_response_features,
-    "target_rate_by_value_band": marketing.target_rate_by_value_band,
-    "event_label_similarity": marketing.event_label_similarity,
-    "premium_group_median_fill": crash.premium_group_median_fill,
-    "premium_cascade_fill": crash.premium_cascade_fill,
-    "violation_top_values": crash.violation_top_values,
-    "damage_by_year": crash.damage_by_year,
-    "crash_month_counts": crash.crash_month_counts,
-    "crash_hour_weekday_profile": crash.crash_hour_weekday_profile,
-    "crash_time_features": crash.crash_time_features,
-    "fault_rate_by_sobriety": crash.fault_rate_by_sobriety,
-    "top_county_premiums": crash.top_county_premiums,
-    "crash_party_dataset": crash.crash_party_dataset,
-    "fault_counts_by_factor": crash.fault_counts_by_factor,
-    "crash_fault_baselines": crash.crash_fault_baselines,
-    "table_column_profile": crash.table_column_profile,
-    "arc_power_repair": steel.arc_power_repair,
-    "heat_arc_summary": steel.heat_arc_summary,
-    "heats_missing_bulk": steel.heats_missing_bulk,
-    "heat_temperature_targets": steel.heat_temperature_targets,
-    "bulk_totals": steel.bulk_totals,
-    "bulk_sparse_columns": steel.bulk_sparse_columns,
-    "bulk_usage_long": steel.bulk_usage_long,
-    "heat_features": steel.heat_features,
-    "heat_skewed_columns": steel.heat_skewed_columns,
-    "heat_correlated_pairs": steel.heat_correlated_pairs,
-    "heat_vif_pruning": steel.heat_vif_pruning,
-    "temperature_by_duration_decile": steel.temperature_by_duration_decile,
-    "patient_validation": heart.patient_validation,
-    "patient_derived_features": heart.patient_derived_features,
-    "patient_feature_scaling": heart.patient_feature_scaling,
-    "patient_missing_report": heart.patient_missing_report,
-    "patient_co_missing": heart.patient_co_missing,
-    "risk_threshold_sweep": heart.risk_threshold_sweep,
-    "risk_threshold_choice": heart.risk_threshold_choice,
-    "risk_roc_curve": heart.risk_roc_curve,
-    "risk_classification_report": heart.risk_classification_report,
-    "wells_region_summary": wells.wells_region_summary,
-    "wells_duplicate_ids": wells.wells_duplicate_ids,
-    "wells_dedup": wells.wells_dedup,
-    "wells_linear_fit": wells.wells_linear_fit,
-    "wells_break_even": wells.wells_break_even,
-    "wells_bootstrap_profit": wells.wells_bootstrap_profit,
-    "wells_bootstrap_rmse": wells.wells_bootstrap_rmse,
-    "wells_polynomial_features": wells.wells_polynomial_features,
-    "wells_product_histogram": wells.wells_product_histogram,
-    "wells_product_density": wells.wells_product_density,
-    "wells_box_stats": wells.wells_box_stats,
-    "wells_correlations": wells.wells_correlations,
-    "wells_trend_lines": wells.wells_trend_lines,
-    "wells_select_k_best": wells.wells_select_k_best,
-    "wells_density_grid": wells.wells_density_grid,
-    "taxi_hourly_series": taxi.taxi_hourly_series,
-    "taxi_lag_features": taxi.taxi_lag_features,
-    "taxi_seasonal_decompose": taxi.taxi_seasonal_decompose,
-    "taxi_weekly_profile": taxi.taxi_weekly_profile,
-    "taxi_segment_stability": taxi.taxi_segment_stability,
-    "taxi_autocorrelation": taxi.taxi_autocorrelation,
-    "taxi_stationarity_test": taxi.taxi_stationarity_test,
-    "taxi_naive_baselines": taxi.taxi_naive_baselines,
-    "taxi_time_folds": taxi.taxi_time_folds,
-    "taxi_hourly_change": taxi.taxi_hourly_change,
-    "comment_letter_cleaning": text.comment_letter_cleaning,
-    "comment_social_cleaning": text.comment_social_cleaning,
-    "comment_text_stats": text.comment_text_stats,
-    "comment_tfidf": text.comment_tfidf,
-    "comment_top_terms": text.comment_top_terms,
-    "comment_lemmas": text.comment_lemmas,
-    "comment_sentiment": text.comment_sentiment,
-    "toxic_class_weights": text.toxic_class_weights,
-    "toxic_undersample": text.toxic_undersample,
-    "embedding_knn_classify": vectors.embedding_knn_classify,
-    "image_average_pool": vectors.image_average_pool,
-    "embedding_stratified_split": vectors.embedding_stratified_split,
-    "embedding_stratified_folds": vectors.embedding_stratified_folds,
-    "embedding_anova_scores": vectors.embedding_anova_scores,
-    "crash_fault_model": crash_models.crash_fault_model,
-    "crash_shap_summary": crash_models.crash_shap_summary,
-    "crash_phik_matrix": crash_models.crash_phik_matrix,
-    "crash_linear_shap_summary": crash_models.crash_linear_shap_summary,
-    "heart_risk_training": heart_models.heart_risk_training,
-    "heart_risk_batch_scoring": heart_models.heart_risk_batch_scoring,
-    "propensity_model": propensity.propensity_model,
-    "propensity_feature_importance": propensity.propensity_feature_importance,
-    "propensity_ranking_metrics": propensity.propensity_ranking_metrics,
-    "monthly_risk_segments": propensity.monthly_risk_segments,
-    "heat_temperature_model": regression_models.heat_temperature_model,
-    "heat_model_leaderboard": regression_models.heat_model_leaderboard,
-    "taxi_demand_forecast": regression_models.taxi_demand_forecast,
-    "toxic_comment_classifier": classifiers.toxic_comment_classifier,
-    "embedding_mlp_classifier": classifiers.embedding_mlp_classifier,
-}
+from tabloop.plans import (borrowers, classifiers, comment_models, crash, crash_models, films, flats, heart, heart_models, marketing, propensity,
+                           regression_models, steel, taxi, text, vectors, wells)
+
+
+def jobs_of(module: ModuleType) -> dict:
+    own = {name: found for name, found in vars(module).items() if isfunction(found) and found.__module__ == module.__name__ and not name.startswith("_")}
+    return {name: found for name, found in own.items()
+            if [*signature(found).parameters][:2] == ["spark", "data_dir"] and signature(found).return_annotation == "DataFrame"}
+
+
+JOBS = {name: job for module in (borrowers, classifiers, comment_models, crash, crash_models, films, flats, heart, heart_models, marketing, propensity,
+                                 regression_models, steel, taxi, text, vectors, wells) for name, job in jobs_of(module).items()}

@@ -74,12 +74,13 @@ def fill_cascade(df: DataFrame, col: str, keys: list[str], out: str = "filled",
     return df
 
 
-def fill_statistic(df: DataFrame, col: str, stat: str = "median") -> DataFrame:
-    """Fill nulls with the column's maximum, minimum, mean or exact median."""
+def fill_statistic(df: DataFrame, col: str, stat: str = "median", of: DataFrame | None = None) -> DataFrame:
+    """Fill nulls with the column's maximum, minimum, mean or exact median, taken from ``of`` if given."""
+    given = df if of is None else of
     if stat == "median":
-        value = F.lit(quantiles(df, col, [0.5]).first()[0]).cast(df.schema[col].dataType)
+        value = F.lit(quantiles(given, col, [0.5]).first()[0]).cast(df.schema[col].dataType)
     else:
-        value = df.select({"max": F.max, "min": F.min, "mean": F.avg}[stat](col)).scalar()
+        value = given.select({"max": F.max, "min": F.min, "mean": F.avg}[stat](col)).scalar()
     return df.withColumn(col, F.coalesce(F.col(col), value))
 
 

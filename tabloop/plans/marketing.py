@@ -10,17 +10,22 @@ so also splits a hot client across tasks.
 
 from __future__ import annotations
 
+import logging
+
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloop.functions.lists import first_code, is_digit_code, last_code, list_literal_elements
+from tabloop.ml.models import log_run
 from tabloop.operators.clean import duplicate_report, strip_ws
 from tabloop.operators.quantiles import quantiles
 from tabloop.session import shared_path
-from tabloop.sources.store import input_fingerprint, materialize
+from tabloop.sources.store import input_fingerprint, is_stored, materialize
 from tabloop.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 
 MESSAGE_COLUMNS = ["bulk_campaign_id", "client_id", "message_id", "event", "channel", "date", "created_at"]
 
@@ -56,10 +61,20 @@ def clean_message_log(messages: DataFrame) -> DataFrame:
 
 
 def message_log_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned campaign log, written as a table in the shared folder and read back."""
+    """Cleaned campaign log, written as a table in the shared folder and read back.
+
+    When the table is built, the number of removed duplicate rows goes to the log and the run log.
+    """
     messages = read_table(spark, data_dir, "messages")
-    fingerprint = input_fingerprint(spark, [table_path(data_dir, "messages")])
-    return materialize(spark, lambda: clean_message_log(messages), shared_path(spark, "clean_messages", fingerprint))
+    path = shared_path(spark, "clean_messages", input_fingerprint(spark, [table_path(data_dir, "messages")]))
+    new = not is_stored(spark, path)
+    cleaned = materialize(spark, lambda: clean_message_log(messages), path)
+    if new:
+        kept = cleaned.count()
+        counts = {"rows": kept, "duplicates_removed": messages.count() - kept}
+        log_run(spark, shared_path(spark, "runs", "message_log_cleaning"), {"path": path}, counts)
+        log.info("message log: %s", counts)
+    return cleaned
 
 
 MESSAGE_LOG_CLEANING_SQL = r"""
@@ -121,6 +136,45 @@ from clean where channel is not null group by all
 """
 
 
+def campaign_returns(messages: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Clients reached and clicking, orders, buyers and revenue of every campaign.
+
+    An order names its campaign in its id, between the first two hyphens; orders without one share a row with a null
+    campaign. Both logs are reduced to one row per campaign and client first, so a client with very many messages or
+    orders weighs no more than others.
+    """
+    named = F.nullif(F.regexp_extract("message_id", "(?s)^[^-]*-([0-9]{1,18})-", 1), F.lit("")).cast("bigint")
+    orders = purchases.groupBy("client_id", "message_id").agg(F.sum(F.col("quantity") * F.col("price")).alias("revenue"))
+    bought = orders.select(named.alias("bulk_campaign_id"), "client_id", F.lit(1).alias("orders"), "revenue")
+    reached = normalize_events(messages).select(
+        "bulk_campaign_id", "client_id", *((F.col("event") == event).cast("int").alias(name) for event, name in (("send", "sent"), ("click", "clicked"))))
+    per_client = bought.unionByName(reached, allowMissingColumns=True).groupBy("bulk_campaign_id", "client_id").agg(
+        F.max("sent").alias("sent"), F.max("clicked").alias("clicked"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    found = per_client.groupBy("bulk_campaign_id").agg(
+        F.coalesce(F.sum("sent"), F.lit(0)).alias("clients_sent"), F.coalesce(F.sum("clicked"), F.lit(0)).alias("clients_clicked"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"), F.count("orders").alias("buyers"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+    return found.withColumn("revenue_per_client", F.try_divide("revenue", "clients_sent"))
+
+
+def campaign_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_returns(read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "purchases"))
+
+
+CAMPAIGN_RETURN_SQL = _CLEAN_CTE + r""",
+orders as (
+  select nullif(regexp_extract(message_id, '(?s)^[^-]*-([0-9]{1,18})-', 1), '')::bigint as bulk_campaign_id, client_id, message_id, sum(quantity * price) as revenue
+  from purchases group by all),
+sent as (
+  select bulk_campaign_id, count(distinct client_id) filter (event = 'send') as clients_sent, count(distinct client_id) filter (event = 'click') as clients_clicked
+  from clean group by 1),
+bought as (select bulk_campaign_id, count(*) as orders, count(distinct client_id) as buyers, sum(revenue) as revenue from orders group by 1)
+select coalesce(s.bulk_campaign_id, b.bulk_campaign_id) as bulk_campaign_id, coalesce(clients_sent, 0) as clients_sent, coalesce(clients_clicked, 0) as clients_clicked,
+  coalesce(orders, 0) as orders, coalesce(buyers, 0) as buyers, coalesce(revenue, 0) as revenue,
+  case when clients_sent > 0 then coalesce(revenue, 0) / clients_sent end as revenue_per_client
+from sent s full join bought b on s.bulk_campaign_id is not distinct from b.bulk_campaign_id
+"""
+
+
 def reach_estimate(messages: DataFrame, lg_k: int = 14, exact_below: int = 100) -> DataFrame:
     """Approximate distinct clients per campaign with mergeable HLL sketches.
 

@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import logging
 import statistics
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloop.ml.boosting import boosting_curve
 from tabloop.ml.models import REGRESSORS, feature_stages, log_run, save_bundle, timed
 from tabloop.operators.sampling import stratified_split_folds
 from tabloop.plans.steel import MODEL_FEATURES, heat_features
@@ -116,6 +120,45 @@ def heat_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def boosting_rounds(features: DataFrame, folds: int = 3, max_rounds: int = 100, patience: int = 50, seed: int = 42) -> tuple[DataFrame, list[int]]:
+    """(fold, round, validation_mae, best) for each round of each fold, and the best rounds.
+
+    A quarter of the heats is held out and not used. All folds run at the same time; features are fitted on the
+    training folds only.
+    """
+    rows = heat_split(features, folds=folds, seed=seed).where("split = 'train'").persist()
+
+    def judge(fold: int) -> tuple[list[float], int]:
+        train, valid = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        featurizer = Pipeline(stages=feature_stages(MODEL_FEATURES, [])[0]).fit(train)
+        train, valid = (featurizer.transform(part).select("final_temp", "features").persist() for part in (train, valid))
+        found = boosting_curve(boosted_heat_trees(seed), train, valid, max_rounds, patience)
+        train.unpersist()
+        valid.unpersist()
+        return found
+
+    with ThreadPoolExecutor(folds) as pool:
+        curves = list(pool.map(inheritable_thread_target(features.sparkSession)(judge), range(folds)))
+    rows.unpersist()
+    found = [(fold, at, error, at == best) for fold, (errors, best) in enumerate(curves, start=1) for at, error in enumerate(errors, start=1)]
+    return features.sparkSession.createDataFrame(found, "fold int, round int, validation_mae double, best boolean"), [best for _, best in curves]
+
+
+def boosted_heat_trees(seed: int) -> GBTRegressor:
+    return REGRESSORS["gbt"](seed=seed, maxDepth=3, lossType="squared").setLabelCol("final_temp").setFeaturesCol("features")
+
+
+def heat_boosting_rounds(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Validation error after every boosting round; a model with the folds' median best round is stored."""
+    features = heat_features(spark, data_dir)
+    curve, best = boosting_rounds(features, seed=seed)
+    rounds = int(statistics.median(best))
+    train = heat_split(features, folds=3, seed=seed).where("split = 'train'")
+    model = Pipeline(stages=[*feature_stages(MODEL_FEATURES, [])[0], boosted_heat_trees(seed).setMaxIter(rounds)]).fit(train)
+    save_bundle(model, shared_path(spark, "models", "heat_boosting"), {"features": MODEL_FEATURES, "rounds": rounds, "best_rounds": best})
+    return curve
+
+
 # --------------------------------------------------------------------------- taxi
 
 TAXI_FEATURES = ["hour", "day", "dayofweek", *[f"lag_{k}" for k in range(1, MAX_LAG + 1)], "rolling_mean"]

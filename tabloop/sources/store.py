@@ -93,7 +93,8 @@ def input_fingerprint(spark: SparkSession, paths: list[str], extra: dict | None
     return hashlib.sha256(payload.encode()).hexdigest()[:16]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a complete table lies at ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -106,7 +107,7 @@ def materialize(spark: SparkSession, build: Callable[[], DataFrame], path: str)
     Reading the stored table back cuts the lineage, so later stages start from
     files instead of recomputing the plan.
     """
-    if not _exists(spark, path):
+    if not is_stored(spark, path):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
