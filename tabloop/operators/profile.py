@@ -42,15 +42,15 @@ def column_profile(df: DataFrame, table_name: str, types: dict[str, str] | None
     return row.select(F.inline(F.array(*entries)))
 
 
-def missing_report(df: DataFrame) -> DataFrame:
-    """Null count and share for every column, one pass."""
-    total = F.count(F.lit(1))
-    aggs = [total.alias("_rows")] + [F.count_if(F.col(c).isNull()).alias(f"_m{i}") for i, c in enumerate(df.columns)]
-    row = df.agg(*aggs)
+def missing_report(df: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Null count and share for every column (per group of ``by``), one pass."""
+    by = by or []
+    cols = [c for c in df.columns if c not in by]
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(F.col(c).isNull()).alias(f"_m{i}") for i, c in enumerate(cols)]
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").alias("missing"),
                         F.try_divide(F.col(f"_m{i}"), F.col("_rows")).alias("missing_share"))
-               for i, c in enumerate(df.columns)]
-    return row.select(F.inline(F.array(*entries)))
+               for i, c in enumerate(cols)]
+    return df.groupBy(*by).agg(*aggs).select(*by, F.inline(F.array(*entries)))
 
 
 def sparse_columns(df: DataFrame, cols: list[str], max_missing: float = 0.4) -> DataFrame:

@@ -9,6 +9,7 @@ sized by rows (or by the number of groups) passes through the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -130,6 +131,38 @@ def anova_f(df: DataFrame, label: str, values: list[Column], names: list) -> Dat
 _POISSON1_CDF = [sum(math.exp(-1) / math.factorial(i) for i in range(k + 1)) for k in range(13)]
 
 
+def cross_products(df: DataFrame, cols: list[str]) -> np.ndarray:
+    """Sums of products of all pairs of columns, added up per partition; the result has one cell per pair."""
+    width = len(cols)
+
+    def add(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((width, width))
+        for part in parts:
+            values = part.to_numpy(float)
+            total += values.T @ values
+        yield pd.DataFrame({"cell": range(width * width), "value": total.ravel()})
+
+    found = np.zeros(width * width)
+    for cell, value in df.select(*cols).dropna().mapInPandas(add, "cell int, value double").groupBy("cell").agg(F.sum("value")).collect():
+        found[cell] = value
+    return found.reshape(width, width)
+
+
+def inflation_without_intercept(products: np.ndarray, tolerance: float = 1e-10) -> list[float | None]:
+    """Sum of squares of each column over what the others leave of it, fitted without intercept.
+
+    None for a column of zeros and for one that the others reproduce.
+    """
+    scale = np.sqrt(np.where(np.diag(products) > 0, np.diag(products), 1.0))
+    unit, found = products / np.outer(scale, scale), []
+    for at in range(len(unit)):
+        others = np.arange(len(unit)) != at
+        fitted = np.linalg.lstsq(unit[np.ix_(others, others)], unit[others, at], rcond=None)[0]
+        left = unit[at, at] - unit[others, at] @ fitted
+        found.append(None if left <= tolerance else float(unit[at, at] / left))
+    return found
+
+
 def uniform_hash(seed: int, *cols: Column) -> Column:
     """A reproducible uniform number in [0, 1) from a seed and columns."""
     h = F.xxhash64(F.lit(seed), *cols)

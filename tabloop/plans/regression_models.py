@@ -12,11 +12,11 @@ import statistics
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabloop.ml.boosting import boosting_curve
@@ -161,53 +161,55 @@ def heat_boosting_rounds(spark: SparkSession, data_dir: str, seed: int = 42) ->
 
 # --------------------------------------------------------------------------- taxi
 
-TAXI_FEATURES = ["hour", "day", "dayofweek", *[f"lag_{k}" for k in range(1, MAX_LAG + 1)], "rolling_mean"]
+TAXI_FEATURES = ["hour", "day", "dayofweek", *[f"lag_{k}" for k in range(1, MAX_LAG + 1)], "rolling_mean", "zone_mean"]
 
 
 def forecast_rows(taxi: DataFrame) -> DataFrame:
-    """Hourly lag features with the test flag (each zone's last 10% of hours)."""
-    feats = lag_features(hourly_series(taxi))
-    return feats.withColumn("is_test", F.col("t") >= F.col("n") - test_size(F.col("n"))) \
-        .withColumn("m", F.col("n") - test_size(F.col("n")))
-
+    """Hourly lag features with the test flag (each zone's last 10% of hours).
 
-def _with_zone_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("zone_key", F.col("zone_id").cast("string"))
+    A zone enters as its mean over all earlier hours: one column however many zones there are, and no hour sees itself.
+    """
+    feats = lag_features(hourly_series(taxi))
+    earlier = Window.partitionBy("zone_id").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)  # the hours of one zone
+    return feats.withColumns({"zone_mean": F.avg("num_orders").over(earlier), "is_test": F.col("t") >= F.col("n") - test_size(F.col("n")),
+                              "m": F.col("n") - test_size(F.col("n"))})
 
 
-def demand_forecast(taxi: DataFrame, folds: int = 3, seed: int = 42) -> tuple[DataFrame, dict, PipelineModel]:
-    """Candidates compared by expanding-window RMSE over the last ``folds`` of ten
-    equal test blocks of each zone's training hours; the winner is refit on all
-    training hours and predicts the test hours. Rows without a full week of
-    history are not used for fitting."""
+def demand_forecast(taxi: DataFrame, folds: int = 10, seed: int = 42) -> tuple[DataFrame, dict, PipelineModel]:
+    """Candidates compared by expanding-window RMSE over ``folds`` equal test blocks
+    of each zone's training hours; the winner is refit on all training hours and
+    predicts the test hours. Rows without a full week of history are not used for
+    fitting, so a fold that ends before has nothing to learn from and doesn't
+    count. Folds run side by side."""
     rows = forecast_rows(taxi).cache()
-    train = rows.filter(~F.col("is_test"))
-    usable = F.col("rolling_mean").isNotNull()
-    stages, _ = feature_stages(TAXI_FEATURES, ["zone_key"])
-    featurizer = Pipeline(stages=stages).fit(_with_zone_key(train.filter(usable)))
-    block = F.floor(F.col("m") / 11)
-    data = featurizer.transform(_with_zone_key(train.filter(usable))) \
-        .select("zone_id", "t", "m", block.alias("s"), F.col("num_orders").cast("double").alias("y"), "features") \
-        .cache()
+    usable = rows.filter(~F.col("is_test") & F.col("rolling_mean").isNotNull())
+    featurizer = Pipeline(stages=feature_stages(TAXI_FEATURES, [])[0]).fit(usable)
+    data = featurizer.transform(usable).select(
+        "t", "m", F.floor(F.col("m") / (folds + 1)).alias("s"), F.col("num_orders").cast("double").alias("y"), "features").cache()
     rmse = RegressionEvaluator(labelCol="y", predictionCol="prediction", metricName="rmse")
-    board = {}
-    for name in ("linear", "gbt"):
-        scores = []
-        for k in range(11 - folds, 11):
-            start = F.col("m") - (11 - k) * F.col("s")
-            end = F.col("m") - (10 - k) * F.col("s")
-            fit_rows = data.filter(F.col("t") < start)
-            test_rows = data.filter((F.col("t") >= start) & (F.col("t") < end))
-            est = REGRESSORS[name](seed=seed, lossType="squared").setLabelCol("y").setFeaturesCol("features")
-            scores.append(rmse.evaluate(est.fit(fit_rows).transform(test_rows)))
-        board[name] = float(statistics.fmean(scores))
+
+    def estimator(name: str) -> Estimator:
+        return REGRESSORS[name](seed=seed, lossType="squared").setLabelCol("y").setFeaturesCol("features")
+
+    def judge(task: tuple[str, int]) -> float | None:
+        name, fold = task
+        start, end = (F.col("m") - (folds + 1 - k) * F.col("s") for k in (fold, fold + 1))
+        train = data.filter(F.col("t") < start)
+        if train.isEmpty():
+            return None
+        model = estimator(name).fit(train)
+        return rmse.evaluate(model.transform(data.filter((F.col("t") >= start) & (F.col("t") < end))))
+
+    tasks = [(name, fold) for name in ("linear", "gbt") for fold in range(1, folds + 1)]
+    with ThreadPoolExecutor(5) as pool:
+        scores = [(name, score) for (name, _), score in zip(tasks, pool.map(inheritable_thread_target(taxi.sparkSession)(judge), tasks)) if score is not None]
+    board = {name: float(statistics.fmean(score for of, score in scores if of == name)) for name in ("linear", "gbt")}
     winner = min(board, key=board.get)
-    est = REGRESSORS[winner](seed=seed, lossType="squared").setLabelCol("y").setFeaturesCol("features")
-    model = PipelineModel(stages=[*featurizer.stages, est.fit(data)])
-    test = _with_zone_key(rows.filter("is_test"))
+    model = PipelineModel(stages=[*featurizer.stages, estimator(winner).fit(data)])
+    test = rows.filter("is_test")
     pred = model.transform(test).select("zone_id", "hour_start", "num_orders", "prediction")
     prev = test.select(F.sqrt(F.avg(F.pow(F.col("num_orders") - F.col("lag_1"), 2)))).first()[0]
-    metrics = {"cv_rmse": board, "winner": winner,
+    metrics = {"cv_rmse": board, "winner": winner, "folds": len(scores) // 2,
                "test_rmse": pred.select(F.sqrt(F.avg(F.pow(F.col("num_orders") - F.col("prediction"), 2)))).first()[0],
                "previous_hour_rmse": prev}
     data.unpersist()
@@ -218,6 +220,6 @@ def demand_forecast(taxi: DataFrame, folds: int = 3, seed: int = 42) -> tuple[Da
 def taxi_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     pred, metrics, model = demand_forecast(read_table(spark, data_dir, "taxi_orders"))
     save_bundle(model, shared_path(spark, "models", "taxi_demand"), {"features": TAXI_FEATURES, "metrics": metrics})
-    log_run(spark, shared_path(spark, "runs", "taxi_demand"), {"folds": 3}, metrics)
+    log_run(spark, shared_path(spark, "runs", "taxi_demand"), {"folds": metrics["folds"]}, metrics)
     log.info("taxi demand forecast: %s", metrics)
     return pred
