@@ -4,7 +4,7 @@ comparison of two prediction sets."""
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.operators.metrics import confusion_report
@@ -19,9 +19,16 @@ def residual_report(df: DataFrame, label: str, prediction: str, bins: int = 20)
             "histogram": histogram(rows, "residual", bins)}
 
 
-def feature_importance(spark: SparkSession, model: PipelineModel, names: list[str], top: int | None = None) -> DataFrame:
+def vector_names(rows: DataFrame, vector: str = "features") -> list[str]:
+    """The name of each entry of an assembled vector, from the column's metadata; encoded text columns have several."""
+    found = rows.schema[vector].metadata.get("ml_attr", {})
+    names = {entry["idx"]: entry.get("name", str(entry["idx"])) for kind in found.get("attrs", {}).values() for entry in kind}
+    return [names.get(at, str(at)) for at in range(found.get("num_attrs", len(names)))]
+
+
+def feature_importance(model: PipelineModel, rows: DataFrame, top: int | None = None) -> DataFrame:
     """Tree importances, or signed coefficients (with their magnitude) of a
-    linear model, by feature name, strongest first."""
+    linear model, by feature name, strongest first. ``rows`` are any that the model accepts."""
     last = model.stages[-1]
     if hasattr(last, "featureImportances"):
         values = [float(v) for v in last.featureImportances.toArray()]
@@ -29,9 +36,9 @@ def feature_importance(spark: SparkSession, model: PipelineModel, names: list[st
         values = [float(v) for v in last.coefficients.toArray()]
     else:
         raise ValueError("the last stage has neither importances nor coefficients")
-    rows = sorted(zip(names, values), key=lambda r: (-abs(r[1]), r[0]))
-    rows = rows[:top] if top else rows
-    return spark.createDataFrame(rows, "feature string, importance double") \
+    names = vector_names(model.transform(rows.limit(0)), last.getFeaturesCol())
+    found = sorted(zip(names, values, strict=True), key=lambda r: (-abs(r[1]), r[0]))[:top]
+    return rows.sparkSession.createDataFrame(found, "feature string, importance double") \
         .withColumn("magnitude", F.abs("importance"))
 
 

@@ -7,13 +7,16 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from tabloop.ml.boosting import boosting_curve, stop_at
+from tabloop.ml.models import feature_stages
 from tabloop.ml.network import Network, fit_network
 from tabloop.ml.search import draw, pruned_search
+from tabloop.operators.evaluation import feature_importance
 from tabloop.plans.stars import star_temperatures
 
 
@@ -43,6 +46,17 @@ def test_search_prunes_below_the_median():
     assert set(draw({"a": ("choice", [1])}, random.Random(0))) == {"a"}
 
 
+def test_importances_keep_their_names_behind_encoded_text(spark):
+    rows = [(f"level {i % 4}", float(i % 7), float(i % 5), float(3 * (i % 5) + 10 * (i % 4 == 2))) for i in range(400)]
+    frame = spark.createDataFrame(rows, "kind string, noise double, useful double, label double")
+    stages, _ = feature_stages(["noise", "useful"], ["kind"])
+    model = Pipeline(stages=[*stages, LinearRegression(regParam=0.001)]).fit(frame)
+    found = {row.feature: row.importance for row in feature_importance(model, frame).collect()}
+    assert found["useful"] == pytest.approx(3, abs=0.05) and abs(found["noise"]) < 0.05
+    kinds = {name: value for name, value in found.items() if "level" in name}
+    assert max(kinds, key=kinds.get).endswith("level 2")
+
+
 def test_gradients_of_the_network_equal_differences():
     rng = np.random.default_rng(2)
     network = Network.start((3, 5, 4, 1), 1)
