@@ -9,7 +9,7 @@ from __future__ import annotations
 from inspect import isfunction, signature
 from types import ModuleType
 
-from tabloop.plans import (borrowers, classifiers, comment_models, crash, crash_models, films, flats, heart, heart_models, marketing, patient_screening, propensity,
+from tabloop.plans import (backtest, borrowers, classifiers, comment_models, crash, crash_models, films, flats, heart, heart_models, marketing, patient_screening, propensity,
                            regression_models, steel, taxi, text, vectors, wells)
 
 
@@ -19,5 +19,5 @@ def jobs_of(module: ModuleType) -> dict:
             if [*signature(found).parameters][:2] == ["spark", "data_dir"] and signature(found).return_annotation == "DataFrame"}
 
 
-JOBS = {name: job for module in (borrowers, classifiers, comment_models, crash, crash_models, films, flats, heart, heart_models, marketing, patient_screening, propensity,
+JOBS = {name: job for module in (backtest, borrowers, classifiers, comment_models, crash, crash_models, films, flats, heart, heart_models, marketing, patient_screening, propensity,
                                  regression_models, steel, taxi, text, vectors, wells) for name, job in jobs_of(module).items()}

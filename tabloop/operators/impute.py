@@ -46,32 +46,34 @@ def fill_group_median(df: DataFrame, col: str, by: list[str], out: str | None =
         .withColumn(out, F.coalesce(F.col(col), F.col("_median"))).drop("_median")
 
 
-def fill_cascade(df: DataFrame, col: str, keys: list[str], out: str = "filled", level_col: str = "fill_level",
-                 checkpoint: bool = False) -> DataFrame:
+def fill_cascade(df: DataFrame, col: str, keys: list[str], out: str = "filled", level_col: str = "fill_level") -> DataFrame:
     """Group-median fill over ever coarser keys, ending with the overall median.
 
     Level 1 uses all keys, each next level drops the last key, the final level
     uses none. Medians at a level see the values filled by earlier levels and
     fill only values still null. ``level_col`` is 0 for given values and the
-    level that filled the rest. With ``checkpoint`` each level is cut from the
-    lineage in the shared checkpoint folder.
+    level that filled the rest.
+
+    All gaps with the same keys get the same value. So rows are counted per keys
+    and value once, every level works on these counts, and the rows are read
+    again only to be joined with the value for their keys.
     """
-    df = df.withColumn(out, F.col(col)).withColumn(level_col, F.when(F.col(col).isNotNull(), F.lit(0)))
-    levels = [keys[:n] for n in range(len(keys), 0, -1)] + [[]]
-    for i, by in enumerate(levels, start=1):
-        if by:
-            med = group_medians(df, out, by)
-            df = join_groups(df, med, by, "left")
-        else:
-            overall = quantiles(df, out, [0.5]).first()[0]
-            df = df.withColumn("_median", F.lit(overall).cast("double"))
-        fill = F.col(out).isNull() & F.col("_median").isNotNull()
-        df = df.withColumn(level_col, F.when(fill, F.lit(i)).otherwise(F.col(level_col))) \
-            .withColumn(out, F.coalesce(F.col(out), F.col("_median"))).drop("_median")
-        if checkpoint:
-            ensure_checkpoint_dir(df.sparkSession)
-            df = df.checkpoint()
-    return df
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(*keys, F.col(col).cast("double").alias("_value")).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    given = counts.where(F.col("_value").isNotNull())
+    gaps = counts.where(F.col("_value").isNull()).withColumn("_level", F.lit(None).cast("int"))
+    for level, by in enumerate([keys[:n] for n in range(len(keys), -1, -1)], start=1):
+        known = given.unionByName(gaps.drop("_level").where(F.col("_value").isNotNull()))
+        for key in by:
+            known = known.where(F.col(key).isNotNull())
+        medians = quantiles(known, "_value", [0.5], by, weight="_rows")
+        gaps = join_groups(gaps, medians, by, "left") if by else gaps.withColumn("q0", F.lit(medians.first()[0]).cast("double"))
+        gaps = gaps.withColumn("_level", F.when(F.col("_value").isNull() & F.col("q0").isNotNull(), level).otherwise(F.col("_level"))) \
+            .withColumn("_value", F.coalesce("_value", "q0")).drop("q0")
+    found = join_groups(df, gaps.drop("_rows"), keys, "left", nulls_match=True)
+    missing = F.col(col).isNull()
+    return found.withColumns({level_col: F.when(missing, F.col("_level")).otherwise(0),
+                              out: F.when(missing, F.col("_value")).otherwise(F.col(col))}).drop("_value", "_level")
 
 
 def fill_statistic(df: DataFrame, col: str, stat: str = "median", of: DataFrame | None = None) -> DataFrame:

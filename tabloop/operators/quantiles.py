@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from tabloop.operators.sequence import ordered_cumsum
 
 
-def quantiles(df: DataFrame, col: str, probs: list[float], by: list[str] | None = None) -> DataFrame:
+def quantiles(df: DataFrame, col: str, probs: list[float], by: list[str] | None = None,
+              weight: str | None = None) -> DataFrame:
     """Exact interpolated quantiles ``q0, q1, ...`` of ``col`` per group.
 
-    Nulls are ignored; a group of nulls alone has null quantiles.
+    Nulls are ignored; a group of nulls alone has null quantiles. With
+    ``weight``, a row stands for that many equal rows.
     """
     by = by or []
     value = F.col(col).cast("double")
-    counts = df.groupBy(*by, value.alias("_v")).agg(F.count(value).alias("_c"))
+    counts = df.groupBy(*by, value.alias("_v")).agg(
+        (F.sum(F.when(value.isNotNull(), F.col(weight)).otherwise(0)) if weight else F.count(value)).alias("_c"))
     ranked = ordered_cumsum(counts, [F.col("_v").asc()], ["_c"], by=by, total_suffix="_all")
 
     def at(rank: Column) -> Column:

@@ -15,7 +15,8 @@ from tabloop.operators.clean import strip_ws
 from tabloop.operators.metrics import choose_threshold, confusion_report, roc_curve, threshold_sweep
 from tabloop.operators.profile import co_missing, missing_report
 from tabloop.session import shared_path
-from tabloop.sources.tables import SCHEMAS, read_table
+from tabloop.sources.store import input_fingerprint, materialize
+from tabloop.sources.tables import SCHEMAS, read_table, table_path
 
 DOUBLE_COLUMNS = [f.name for f in SCHEMAS["patients"].fields if f.dataType.simpleString() == "double"]
 
@@ -50,19 +51,20 @@ def validate(df: DataFrame) -> DataFrame:
     return df.withColumn("violations", violations(df)).withColumn("is_valid", F.size("violations") == 0)
 
 
-def split_valid(df: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write valid rows to ``clean_path`` and rejected rows, with violations, to ``quarantine_path``."""
-    checked = validate(df)
-    checked.filter("is_valid").drop("violations", "is_valid").write.mode("overwrite").parquet(clean_path)
-    checked.filter("not is_valid").drop("is_valid").write.mode("overwrite").parquet(quarantine_path)
-    spark = df.sparkSession
-    return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+def split_valid(checked: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """Store the valid rows of ``checked`` at ``clean_path`` and the rejected ones, with violations, at ``quarantine_path``."""
+    spark = checked.sparkSession
+    return (materialize(spark, lambda: checked.filter("is_valid").drop("violations", "is_valid"), clean_path),
+            materialize(spark, lambda: checked.filter("not is_valid").drop("is_valid"), quarantine_path))
 
 
 def patient_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict per patient; valid and rejected rows are also written to tables in the shared folder."""
-    split_valid(read_table(spark, data_dir, "patients"), shared_path(spark, "patients", "clean"), shared_path(spark, "patients", "quarantine"))
-    return validate(read_table(spark, data_dir, "patients")).select("id", "is_valid", "violations")
+    """Verdict per patient. The checked rows are stored once per set of input files, and from them a table of valid
+    patients and one of rejected patients with their violations."""
+    folder = shared_path(spark, "patients", input_fingerprint(spark, [table_path(data_dir, "patients")]))
+    checked = materialize(spark, lambda: validate(read_table(spark, data_dir, "patients")), f"{folder}/checked")
+    split_valid(checked, f"{folder}/clean", f"{folder}/quarantine")
+    return checked.select("id", "is_valid", "violations")
 
 
 def _validation_sql() -> str:

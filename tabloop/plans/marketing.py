@@ -382,28 +382,26 @@ def message_features(messages: DataFrame) -> DataFrame:
     """One row per messaged client: reach, event mix per channel, favourite
     event and a duplicate-based spam flag. Counts include duplicate rows.
 
-    Exact copies are collapsed first into (row, multiplicity); the counts,
-    dates and action mix are plain sums over that, the favourite event comes
-    from per-(client, event) totals, and each distinct count is its own
-    two-stage aggregate over (client, value) pairs. The per-client results are
-    joined on client_id. This avoids one wide expanded aggregation with many
-    distinct counts, which is several times slower.
+    Exact copies are collapsed first into (row, multiplicity), in one scan and
+    one shuffle that both parts below read. Counts, dates and the action mix are
+    plain sums over it. For the distinct counts and the favourite event, each
+    row lists its values by kind; these are summed per client and value, and
+    then per client.
     """
-    m = normalize_events(messages)
-    rows = m.groupBy(*MESSAGE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    rows = normalize_events(messages).groupBy(*MESSAGE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     actions = [F.sum(F.when((F.col("channel") == ch) & (F.col("event") == ev), F.col("_n")).otherwise(0))
                .cast("bigint").alias(f"actions_{ch}_{ev}") for ch, ev in ACTION_PAIRS]
     base = rows.groupBy("client_id").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("dup_count"), *actions)
-    pop = rows.groupBy("client_id", "event").agg(F.sum("_n").alias("_k")) \
-        .groupBy("client_id").agg(F.min_by("event", F.struct(-F.col("_k"), F.col("event"))).alias("pop_event"))
-    out = base.join(pop, "client_id", "left")
-    for col, name in (("bulk_campaign_id", "bulk_campaigns"), ("message_id", "messages"), ("event", "events"),
-                      ("channel", "channels")):
-        counts = m.select("client_id", col).filter(F.col(col).isNotNull()).distinct() \
-            .groupBy("client_id").agg(F.count(F.lit(1)).alias(name))
-        out = out.join(counts, "client_id", "left")
+    kinds = {"bulk_campaigns": "bulk_campaign_id", "messages": "message_id", "events": "event", "channels": "channel"}
+    values = F.array(*[F.struct(F.lit(name).alias("kind"), F.col(col).cast("string").alias("value")) for name, col in kinds.items()])
+    per_value = rows.select("client_id", "_n", F.inline(values)).filter(F.col("value").isNotNull()) \
+        .groupBy("client_id", "kind", "value").agg(F.sum("_n").alias("_k"))
+    most_frequent = F.when(F.col("kind") == "events", F.struct(-F.col("_k"), F.col("value")))
+    reach = per_value.groupBy("client_id").agg(*[F.count_if(F.col("kind") == name).alias(name) for name in kinds],
+                                               F.min_by("value", most_frequent).alias("pop_event"))
+    out = base.join(reach, "client_id", "left")
     return out.select(
         "client_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                        for c in ("bulk_campaigns", "messages", "events", "channels")],
@@ -593,8 +591,10 @@ def similar_values(values: DataFrame, col: str, min_ratio: float = 95.0) -> Data
     """Pairs a < b of distinct values whose LCS ratio is at least ``min_ratio``.
 
     A high ratio bounds the length ratio, so candidates come from an equi-join
-    on length: each value lists the lengths a partner may have. Only those
-    candidate pairs reach the exact ratio, computed in Arrow batches.
+    on length: each value lists the lengths a partner may have. The edit distance
+    is at most the number of characters outside the common subsequence, so the
+    built-in one drops nearly all candidates before the exact ratio, which is
+    computed in Arrow batches.
     """
     from tabloop.functions.similarity import lcs_ratio, max_length_for_ratio
     factor = max_length_for_ratio(min_ratio)
@@ -606,7 +606,8 @@ def similar_values(values: DataFrame, col: str, min_ratio: float = 95.0) -> Data
     cands = wanted.join(partners, "len").filter(F.col("value_a") != F.col("value_b"))
     pairs = cands.select(F.least("value_a", "value_b").alias("value_a"), F.greatest("value_a", "value_b")
                          .alias("value_b")).distinct()
-    return pairs.withColumn("ratio", lcs_ratio(F.col("value_a"), F.col("value_b"))) \
+    outside = (F.length("value_a") + F.length("value_b")) * (1 - min_ratio / 100)
+    return pairs.filter(F.levenshtein("value_a", "value_b") <= outside + 1e-9).withColumn("ratio", lcs_ratio(F.col("value_a"), F.col("value_b"))) \
         .filter(F.col("ratio") >= min_ratio)
 
 

@@ -315,9 +315,8 @@ def adf_test(y: np.ndarray) -> tuple[int, float, float]:
     max_lag = max(0, min(max_lag, (len(dy) - 3) // 2))
 
     def design(p: int, start: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = range(start, len(dy))
-        X = np.array([[1.0, y[t]] + [dy[t - i] for i in range(1, p + 1)] for t in rows])
-        return X, dy[start:]
+        lags = [dy[start - i:len(dy) - i] for i in range(1, p + 1)]
+        return np.column_stack([np.ones(len(dy) - start), y[start:len(dy)], *lags]), dy[start:]
 
     best_p, best_aic = 0, float("inf")
     for p in range(max_lag + 1):

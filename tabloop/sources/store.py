@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,8 +81,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     return path
 
 
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """A digest of the library's own source files, so that tables built by other code are not reused."""
+    package = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha256()
+    for path in sorted(package.rglob("*.py")):
+        digest.update(str(path.relative_to(package)).encode() + b"\0" + path.read_bytes())
+    return digest.hexdigest()
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str], extra: dict | None = None) -> str:
-    """A digest of the input files' names, sizes and modification times.
+    """A digest of the input files' names, sizes and modification times, and of the library's code.
 
     Only file metadata is listed: the binary-file source skips the content
     column when it is not selected.
@@ -89,7 +101,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str], extra: dict | None
                .select("path", "length", "modificationTime")
                .orderBy("path").collect())
     payload = json.dumps({"files": [(r.path, r.length, str(r.modificationTime)) for r in listing],
-                          "extra": extra or {}}, sort_keys=True)
+                          "extra": extra or {}, "code": code_version()}, sort_keys=True)
     return hashlib.sha256(payload.encode()).hexdigest()[:16]
 
 
