@@ -10,11 +10,14 @@ from __future__ import annotations
 import math
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloop.operators.group_join import join_groups
 from tabloop.operators.quantiles import quantiles
+from tabloop.operators.vector_sums import vector_sums
 
 
 def _long(df: DataFrame, cols: list[str], by: list[str], name: str = "column_name",
@@ -158,20 +161,21 @@ def kde(df: DataFrame, col: str, by: list[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density per group on a shared grid of ``points`` values
     from the overall least to greatest value; Scott's bandwidth sigma * n^(-1/5).
 
-    Each value row is expanded to the grid points and summed in the same
-    stage (map-side partial aggregation), so only groups x points rows shuffle.
+    Groups whose values don't differ have no bandwidth and a null density.
     """
     vals = df.select(*by, F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    lo = vals.select(F.min("v")).scalar()
-    hi = vals.select(F.max("v")).scalar()
-    bw = vals.groupBy(*by).agg((F.stddev_samp("v") * F.pow(F.count(F.lit(1)), -0.2)).alias("_h"))
-    step = (hi - lo) / (points - 1)
-    grid_x = lo + F.col("point") * step
-    norm = 1.0 / math.sqrt(2 * math.pi)
-    expanded = join_groups(vals, bw, by).select(*by, "v", "_h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    kernel = F.exp(-F.pow((grid_x - F.col("v")) / F.col("_h"), 2) / 2) * norm / F.col("_h")
-    return expanded.groupBy(*by, "point").agg(F.avg(kernel).alias("density")) \
-        .select(*by, F.col("point").cast("int"), grid_x.alias("x"), "density")
+    lo, hi = vals.agg(F.min("v"), F.max("v")).first()
+    grid = np.linspace(lo or 0.0, hi or 0.0, points)
+    spread = F.nullif(F.stddev_samp("v"), F.lit(0.0))
+    widths = vals.groupBy(*by).agg((spread * F.pow(F.count(F.lit(1)), -0.2)).alias("_h"), F.count(F.lit(1)).alias("_n"))
+
+    def kernels(rows: pd.DataFrame) -> np.ndarray:
+        h = rows["_h"].to_numpy(float)[:, None]
+        return np.exp(-((grid - rows["v"].to_numpy()[:, None]) / h) ** 2 / 2) / (h * rows["_n"].to_numpy()[:, None] * math.sqrt(2 * math.pi))
+
+    return vector_sums(join_groups(vals, widths, by), by, kernels).select(
+        *by, F.col("position").alias("point"), (F.lit(lo) + F.col("position") * F.lit((hi or 0.0) - (lo or 0.0)) / (points - 1)).alias("x"),
+        F.when(~F.isnan("total"), F.col("total")).alias("density"))
 
 
 def safe_corr(a: str, b: str) -> Column:

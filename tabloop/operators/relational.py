@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabloop.operators.timeseries import period_start
+
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -127,7 +129,7 @@ def melt(df: DataFrame, ids: list[str], cols: list[str], name: str = "variable",
 
 def count_by_period(df: DataFrame, ts: str, unit: str = "month", name: str = "rows") -> DataFrame:
     """Row count per calendar period (year, quarter, month, week, day, hour)."""
-    return df.groupBy(F.date_trunc(unit, F.col(ts)).alias("period")).agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy(period_start(df, ts, unit).alias("period")).agg(F.count(F.lit(1)).alias(name))
 
 
 def joined_counts(df: DataFrame, by: list[str], outcome: str) -> DataFrame:

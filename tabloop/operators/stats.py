@@ -169,9 +169,10 @@ def uniform_hash(seed: int, *cols: Column) -> Column:
     return (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / float(1 << 53)
 
 
-def poisson1(u: Column) -> Column:
-    """Poisson(1) variate by inverting its distribution at ``u``."""
-    expr = F.lit(len(_POISSON1_CDF))
-    for k in range(len(_POISSON1_CDF) - 1, -1, -1):
-        expr = F.when(u < _POISSON1_CDF[k], F.lit(k)).otherwise(expr)
-    return expr
+def poisson1_weights(draws: np.ndarray, replicates: int) -> np.ndarray:
+    """A matrix of Poisson(1) variates, one line per 64-bit draw, which alone decides the line."""
+    x = draws.astype(np.uint64)[:, None] + np.arange(1, replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):  # the mixing steps of SplitMix64
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    uniform = ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
+    return np.searchsorted(_POISSON1_CDF, uniform, side="right").astype(float)

@@ -7,18 +7,34 @@ of series scales out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 UNITS = {"minute": "INTERVAL 1 MINUTE", "hour": "INTERVAL 1 HOUR", "day": "INTERVAL 1 DAY"}
 
 
+SECONDS = {"minute": 60, "hour": 3600}
+
+
+def period_start(df: DataFrame, ts: str, unit: str) -> Column:
+    """Start of the calendar period that holds ``ts``.
+
+    Minutes and hours of an instant are counted in elapsed time. So the hour that a session zone repeats when daylight
+    saving ends stays two hours.
+    """
+    if unit.lower() in SECONDS and isinstance(df.schema[ts].dataType, T.TimestampType):
+        seconds = F.unix_seconds(F.col(ts))
+        return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(SECONDS[unit.lower()])))
+    return F.date_trunc(unit, F.col(ts))
+
+
 def resample(df: DataFrame, ts: str, value: str, every: str = "hour", by: list[str] | None = None,
              agg: str = "sum", fill: float = 0) -> DataFrame:
     """Aggregate to regular periods (every period from each series' first to
     last present), empty periods as ``fill``."""
     by = by or []
-    period = F.date_trunc(every, F.col(ts))
+    period = period_start(df, ts, every)
     fn = {"sum": F.sum, "mean": F.avg, "count": F.count, "max": F.max, "min": F.min}[agg]
     per = df.groupBy(*by, period.alias("period")).agg(fn(value).alias(value))
     span = per.groupBy(*by).agg(F.min("period").alias("_f"), F.max("period").alias("_l"))

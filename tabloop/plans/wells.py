@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tabloop.operators.profile import box_stats, correlation_long, density_grid, describe, histogram, kde, strength_label
-from tabloop.operators.sequence import row_numbers, top_k_per_group
-from tabloop.operators.stats import f_regression, ols_by_group, poisson1, predict_linear, uniform_hash
+from tabloop.operators.sequence import row_numbers, seeded_hash, top_k_per_group
+from tabloop.operators.stats import f_regression, ols_by_group, poisson1_weights, predict_linear, uniform_hash
+from tabloop.operators.vector_sums import vector_sums
 from tabloop.sources.tables import read_table
 
 FEATURES = ["f0", "f1", "f2"]
@@ -280,14 +281,18 @@ def wells_bootstrap_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_rmse(wells: DataFrame, replicates: int = 500, seed: int = 777) -> DataFrame:
     """95% interval of the regional RMSE of the fixed linear predictions under
     resampling, by the Poisson bootstrap: each row gets a seeded Poisson(1)
-    weight per replicate, and the weighted sums are combined map-side, so the
-    rows are never copied into a shuffle."""
-    idx = indexed_predictions(wells)
-    err2 = F.pow(F.col("product") - F.col("prediction"), 2)
-    rep = idx.select("region", "idx", err2.alias("_e2"),
-                     F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
-    wgt = poisson1(uniform_hash(seed, F.col("region"), F.col("idx"), F.col("replicate")))
-    sums = rep.groupBy("region", "replicate").agg(F.sum(wgt * F.col("_e2")).alias("_sse"), F.sum(wgt).alias("_w"))
+    weight per replicate, and the weighted sums are added up within batches."""
+    errors = indexed_predictions(wells).select("region", seeded_hash(seed, "region", "idx").alias("draw"),
+                                               F.pow(F.col("product") - F.col("prediction"), 2).alias("squared"))
+
+    def weighted(rows: pd.DataFrame) -> np.ndarray:
+        weights = poisson1_weights(rows["draw"].to_numpy(), replicates)
+        return np.hstack([weights * rows["squared"].to_numpy()[:, None], weights])
+
+    is_error = F.col("position") < replicates
+    sums = vector_sums(errors.where(F.col("squared").isNotNull()), ["region"], weighted) \
+        .groupBy("region", F.col("position") % replicates).agg(
+            F.sum(F.when(is_error, F.col("total"))).alias("_sse"), F.sum(F.when(~is_error, F.col("total"))).alias("_w"))
     rmse = sums.select("region", F.sqrt(F.try_divide(F.col("_sse"), F.col("_w"))).alias("rmse"))
     return rmse.groupBy("region").agg(F.percentile("rmse", 0.025).alias("rmse_lower"),
                                       F.percentile("rmse", 0.975).alias("rmse_upper"))
