@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabloop.ml.boosting import boosting_curve
-from tabloop.ml.models import REGRESSORS, feature_stages, log_run, save_bundle, timed
+from tabloop.ml.models import REGRESSORS, feature_stages, log_run, packed, save_bundle, timed
 from tabloop.operators.sampling import stratified_split_folds
 from tabloop.plans.steel import MODEL_FEATURES, heat_features
 from tabloop.plans.taxi import MAX_LAG, hourly_series, lag_features, test_size
@@ -184,8 +184,8 @@ def demand_forecast(taxi: DataFrame, folds: int = 10, seed: int = 42) -> tuple[D
     rows = forecast_rows(taxi).cache()
     usable = rows.filter(~F.col("is_test") & F.col("rolling_mean").isNotNull())
     featurizer = Pipeline(stages=feature_stages(TAXI_FEATURES, [])[0]).fit(usable)
-    data = featurizer.transform(usable).select(
-        "t", "m", F.floor(F.col("m") / (folds + 1)).alias("s"), F.col("num_orders").cast("double").alias("y"), "features").cache()
+    data = packed(featurizer.transform(usable).select(
+        "t", "m", F.floor(F.col("m") / (folds + 1)).alias("s"), F.col("num_orders").cast("double").alias("y"), "features"))
     rmse = RegressionEvaluator(labelCol="y", predictionCol="prediction", metricName="rmse")
 
     def estimator(name: str) -> Estimator:
@@ -201,7 +201,7 @@ def demand_forecast(taxi: DataFrame, folds: int = 10, seed: int = 42) -> tuple[D
         return rmse.evaluate(model.transform(data.filter((F.col("t") >= start) & (F.col("t") < end))))
 
     tasks = [(name, fold) for name in ("linear", "gbt") for fold in range(1, folds + 1)]
-    with ThreadPoolExecutor(5) as pool:
+    with ThreadPoolExecutor(folds) as pool:
         scores = [(name, score) for (name, _), score in zip(tasks, pool.map(inheritable_thread_target(taxi.sparkSession)(judge), tasks)) if score is not None]
     board = {name: float(statistics.fmean(score for of, score in scores if of == name)) for name in ("linear", "gbt")}
     winner = min(board, key=board.get)

@@ -13,7 +13,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from tabloop.ml.boosting import boosting_curve, stop_at
-from tabloop.ml.models import feature_stages
+from tabloop.ml.models import feature_stages, packed
 from tabloop.ml.network import Network, fit_network
 from tabloop.ml.search import draw, pruned_search
 from tabloop.operators.evaluation import feature_importance
@@ -83,3 +83,10 @@ def test_star_temperatures_with_odd_rows(spark):
     found = {row.star_id: row for row in found.collect()}
     assert len(found) == 82 and scores["test_rmse"] < 1500 and found[1000].star_color == "green" and found[1001].absolute_error is None
     assert {row.star_color for row in found.values()} == {"red", "blue", "green", None}
+
+
+def test_packed_keeps_all_rows_in_few_partitions(spark):
+    found = packed(spark.range(1000).repartition(64))
+    assert found.rdd.getNumPartitions() == 1
+    assert sorted(row.id for row in found.collect()) == list(range(1000))
+    found.unpersist()
