@@ -308,3 +308,16 @@ def test_permutation_shapley_adds_up(spark):
     assert all(abs(r.total - (r.f_own - r.f_background)) < 1e-9 for r in checks)
     attrs = permutation_shapley(model, df.select("id", "a", "c", "n"), ["a", "c", "n"], "id", permutations=3)
     assert attrs.count() == 360 and {r.feature for r in attrs.select("feature").distinct().collect()} == {"a", "c", "n"}
+
+
+def test_coalitions_are_spread_by_their_number(spark, monkeypatch):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+
+    from tabloop.ml.models import feature_stages
+    from tabloop.plans import crash_models
+    monkeypatch.setattr(crash_models, "COALITIONS_PER_TASK", 100)
+    df = spark.createDataFrame([(i, i / 100, "uv"[i % 2], float(i > 50)) for i in range(100)], "id long, a double, c string, y double")
+    model = Pipeline(stages=[*feature_stages(["a"], ["c"])[0], LogisticRegression(labelCol="y")]).fit(df)
+    found = crash_models.permutation_shapley(model, df.drop("y"), ["a", "c"], "id", permutations=4)
+    assert ", 12), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()  # 100 rows x 4 x 3
