@@ -90,15 +90,19 @@ def leaderboard(features: DataFrame, label: str, names: list[str], folds: int =
     holdout = split.filter("split = 'holdout'")
     stages, _ = feature_stages(MODEL_FEATURES, [])
     featurizer = Pipeline(stages=stages).fit(train)
-    tr = featurizer.transform(train).select(label, "fold", "features").cache()
-    ho = featurizer.transform(holdout).select(label, "features").cache()
+    tr, ho = (packed(featurizer.transform(part).select(label, "fold", "features")) for part in (train, holdout))
+
+    def judge(task: tuple[str, int]) -> float:
+        name, fold = task
+        model = REGRESSORS[name](seed=seed).setLabelCol(label).setFeaturesCol("features").fit(tr.filter(F.col("fold") != fold))
+        return _mae(label).evaluate(model.transform(tr.filter(F.col("fold") == fold)))
+
+    tasks = [(name, fold) for name in names for fold in range(folds)]
+    with ThreadPoolExecutor(2 * folds) as pool:
+        scores = dict(zip(tasks, pool.map(inheritable_thread_target(spark)(judge), tasks)))
     rows = []
-    for name in names:
-        maes = []
-        for k in range(folds):
-            est = REGRESSORS[name](seed=seed).setLabelCol(label).setFeaturesCol("features")
-            m = est.fit(tr.filter(F.col("fold") != k))
-            maes.append(_mae(label).evaluate(m.transform(tr.filter(F.col("fold") == k))))
+    for name in names:  # one at a time, so that times can be compared
+        maes = [scores[name, fold] for fold in range(folds)]
         est = REGRESSORS[name](seed=seed).setLabelCol(label).setFeaturesCol("features")
         model, fit_s = timed(lambda: est.fit(tr))
         pred = model.transform(ho).select(label, "prediction").cache()
