@@ -50,7 +50,7 @@ def heat_temperature_regressor(features: DataFrame, seed: int = 42, folds: int =
     holdout = split.filter("split = 'holdout'")
     stages, _ = feature_stages(MODEL_FEATURES, [])
     featurizer = Pipeline(stages=stages).fit(train)
-    assembled = featurizer.transform(train).select("final_temp", "fold", "features").cache()
+    assembled = packed(featurizer.transform(train).select("final_temp", "fold", "features"))
     linear = REGRESSORS["linear"]().setLabelCol("final_temp").setFeaturesCol("features")
     forest = REGRESSORS["forest"](seed=seed, numTrees=100).setLabelCol("final_temp").setFeaturesCol("features")
     candidates = [(linear, ParamGridBuilder().addGrid(linear.regParam, [0.0, 0.1, 1.0]).build()),
