@@ -135,7 +135,7 @@ def boosting_rounds(features: DataFrame, folds: int = 3, max_rounds: int = 100,
     def judge(fold: int) -> tuple[list[float], int]:
         train, valid = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
         featurizer = Pipeline(stages=feature_stages(MODEL_FEATURES, [])[0]).fit(train)
-        train, valid = (featurizer.transform(part).select("final_temp", "features").persist() for part in (train, valid))
+        train, valid = (packed(featurizer.transform(part).select("final_temp", "features")) for part in (train, valid))
         found = boosting_curve(boosted_heat_trees(seed), train, valid, max_rounds, patience)
         train.unpersist()
         valid.unpersist()
@@ -157,8 +157,9 @@ def heat_boosting_rounds(spark: SparkSession, data_dir: str, seed: int = 42) ->
     features = heat_features(spark, data_dir)
     curve, best = boosting_rounds(features, seed=seed)
     rounds = int(statistics.median(best))
-    train = heat_split(features, folds=3, seed=seed).where("split = 'train'")
+    train = packed(heat_split(features, folds=3, seed=seed).where("split = 'train'"))
     model = Pipeline(stages=[*feature_stages(MODEL_FEATURES, [])[0], boosted_heat_trees(seed).setMaxIter(rounds)]).fit(train)
+    train.unpersist()
     save_bundle(model, shared_path(spark, "models", "heat_boosting"), {"features": MODEL_FEATURES, "rounds": rounds, "best_rounds": best})
     return curve
 
