@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 import math
 import statistics
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloop.ml.models import feature_stages, log_run, timed
+from tabloop.ml.models import feature_stages, log_run, packed, timed
 from tabloop.operators.impute import fill_constant
 from tabloop.operators.sequence import row_numbers, seeded_hash
 from tabloop.session import shared_path
@@ -74,7 +76,7 @@ def compare_price_models(listings: DataFrame, folds: int = 3, seed: int = 42) ->
 
     Encoding is fitted on the rows that the model trains on; categories that it hasn't seen share a place of their own.
     """
-    rows = split_listings(listings, folds, seed).persist()
+    rows = packed(split_listings(listings, folds, seed))
     train, valid, holdout = (rows.where(F.col("part") == part) for part in ("train", "validation", "holdout"))
     rmse = RegressionEvaluator(labelCol="price", metricName="rmse")
 
@@ -82,8 +84,13 @@ def compare_price_models(listings: DataFrame, folds: int = 3, seed: int = 42) ->
         return Pipeline(stages=[*feature_stages(NUMBERS, CATEGORIES)[0], model.copy().setLabelCol("price")]).fit(frame)
 
     def search(models: list[Estimator]) -> tuple[list[float], PipelineModel]:
-        scores = [[rmse.evaluate(fit(model, train.where(F.col("fold") != fold)).transform(train.where(F.col("fold") == fold))) for fold in range(folds)]
-                  for model in models]
+        def judge(task: tuple[Estimator, int]) -> float:
+            model, fold = task
+            return rmse.evaluate(fit(model, train.where(F.col("fold") != fold)).transform(train.where(F.col("fold") == fold)))
+
+        with ThreadPoolExecutor(len(models) * folds) as pool:
+            errors = list(pool.map(inheritable_thread_target(listings.sparkSession)(judge), [(model, fold) for model in models for fold in range(folds)]))
+        scores = [errors[at:at + folds] for at in range(0, len(errors), folds)]
         errors, best = min(zip(scores, models), key=lambda found: statistics.fmean(found[0]))
         return errors, fit(best, train)
 
