@@ -7,6 +7,7 @@ import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tabloop.plans.cars import COLUMNS, clean_listings, compare_price_models
 from tabloop.plans.comment_models import CLASSIFIERS, GUESSES, compare_classifiers, score_comments, term_weights
@@ -73,6 +74,20 @@ def test_only_unlabelled_comments_are_scored(spark, comments):
     assert set(scored) == {900, 901, 902} and scored[901].probability > scored[902].probability and scored[902].prediction == 0
 
 
+def test_unlabelled_comments_are_read_once(spark, comments):
+    docs, labels = comments
+    model = text_pipeline().fit(comment_rows(docs, labels).selectExpr("*", "1.0 as weight"))
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    assert score_comments(docs.withColumn("text", counted("text")), labels, model).count() == 3
+    assert 3 <= read.value <= docs.count()
+
+
 def test_repeated_cars_go_and_models_are_compared(spark, tmp_path):
     # invented cars: the price follows from power and year; one listing is implausible, one comes twice, one has gaps
     rows = [(20 * (50 + i % 200) + 100 * (i % 10), f"type {i % 3}", 2000 + i % 10, None if i == 3 else "manual", 60 + i % 200, "m", 1000 * i, "petrol", "no") for i in range(400)]
