@@ -31,18 +31,19 @@ def _long(df: DataFrame, cols: list[str], by: list[str], name: str = "column_nam
 def column_profile(df: DataFrame, table_name: str, types: dict[str, str] | None = None) -> DataFrame:
     """One row per column: type name, table rows, non-null and exact distinct counts.
 
-    One pass over the table; the distinct counts share one expanded aggregation.
+    Each column is read and counted by itself, so a task holds values of one column, not rows as wide as the table.
     """
     types = types or {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count(F.col(c)).alias(f"_n{i}"), F.count_distinct(F.col(c)).alias(f"_d{i}")]
-    row = df.agg(*aggs)
-    entries = [F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                        F.lit(types[c]).alias("data_type"), F.col("_rows").alias("rows"),
-                        F.col(f"_n{i}").alias("non_null"), F.col(f"_d{i}").alias("distinct_values"))
-               for i, c in enumerate(df.columns)]
-    return row.select(F.inline(F.array(*entries)))
+
+    def figures(name: str) -> DataFrame:
+        values = df.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                          F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("non_null"),
+                          F.count("value").alias("distinct_values")) \
+            .select(F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), F.lit(types[name]).alias("data_type"),
+                    "rows", "non_null", "distinct_values")
+
+    return reduce(DataFrame.unionByName, map(figures, df.columns))
 
 
 def missing_report(df: DataFrame, by: list[str] | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from tabloop.functions.text import clean_letters, clean_social, mean_word_length
 from tabloop.operators.clean import coerce_types, drop_duplicates, duplicate_report, filter_rows, normalize_columns
 from tabloop.operators.impute import fill_cascade, fill_group_median
 from tabloop.operators.metrics import auc_by_group, choose_threshold, ranking_metrics, roc_curve, threshold_sweep
+from tabloop.operators.profile import column_profile
 from tabloop.operators.relational import complete_keys, crosstab, first_last, keep_groups, merge_all, outer_merge
 from tabloop.operators.sampling import oversample, stratified_folds, stratified_split, undersample
 from tabloop.operators.sequence import ordered_cumsum, row_numbers, top_k_per_group
@@ -321,3 +322,13 @@ def test_coalitions_are_spread_by_their_number(spark, monkeypatch):
     model = Pipeline(stages=[*feature_stages(["a"], ["c"])[0], LogisticRegression(labelCol="y")]).fit(df)
     found = crash_models.permutation_shapley(model, df.drop("y"), ["a", "c"], "id", permutations=4)
     assert ", 12), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()  # 100 rows x 4 x 3
+
+
+def test_column_profile_counts_each_column_by_itself(spark, capsys):
+    rows = spark.createDataFrame([(1, "a"), (1, None), (2, "b"), (None, None)], "number int, word string")
+    profiled = column_profile(rows, "t")
+    found = {tuple(row) for row in profiled.collect()}
+    assert found == {("t", "number", "int", 4, 3, 2), ("t", "word", "string", 4, 2, 2)}
+    assert {tuple(row)[3:] for row in column_profile(rows.where("number > 9"), "t").collect()} == {(0, 0, 0)}
+    profiled.explain()
+    assert "Expand" not in capsys.readouterr().out  # no copy of each row per column
