@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabloop.plans.cars import COLUMNS, clean_listings, compare_price_models
 from tabloop.plans.comment_models import CLASSIFIERS, GUESSES, compare_classifiers, score_comments, term_weights
-from tabloop.plans.classifiers import comment_rows, text_pipeline
+from tabloop.plans.classifiers import comment_rows, text_pipeline, toxic_classifier
 from tabloop.plans.patient_screening import feature_screening
 from tabloop.plans.regression_models import demand_forecast
 from tabloop.sources.tables import read_table
@@ -88,6 +88,20 @@ def test_unlabelled_comments_are_read_once(spark, comments):
     assert 3 <= read.value <= docs.count()
 
 
+def test_labelled_comments_are_read_once(spark, comments):
+    docs, labels = comments
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    found, _, _ = toxic_classifier(docs.withColumn("text", counted("text")), labels)
+    assert found.count() == 60
+    assert 240 <= read.value <= docs.count()
+
+
 def test_repeated_cars_go_and_models_are_compared(spark, tmp_path):
     # invented cars: the price follows from power and year; one listing is implausible, one comes twice, one has gaps
     rows = [(20 * (50 + i % 200) + 100 * (i % 10), f"type {i % 3}", 2000 + i % 10, None if i == 3 else "manual", 60 + i % 200, "m", 1000 * i, "petrol", "no") for i in range(400)]
