@@ -31,3 +31,17 @@ def test_rollup_reads_only_touched_months(spark, tmp_path):
     process_batch(spark, batch((june, 1), (june, 3)), store, out)
     found = sorted(map(tuple, read_rollup(spark, out).collect()))
     assert found == [(may, 1, "send", 2, 2), (june, 1, "send", 2, 2)]
+
+
+def test_permuted_copies_are_scored_by_many_tasks(spark):
+    seen = []
+
+    class Model:
+        def transform(self, rows):
+            seen.append(rows.rdd.getNumPartitions())
+            return rows.withColumn("probability", array_to_vector(F.array(1 - F.col("a"), F.col("a"))))
+
+    rows = spark.range(200).select(F.col("id").alias("k"), (F.col("id") / 200).alias("a"), F.lit(0.5).alias("b"), (F.col("id") >= 100).cast("double").alias("y"))
+    found = {r.feature: r for r in permutation_importance(Model(), rows.coalesce(1), ["a", "b"], "y", "k", repeats=3).collect()}
+    assert seen[-1] == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert found["a"].rank == 1 and found["a"].importance > 0.3 and found["b"].importance == 0
