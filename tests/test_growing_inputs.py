@@ -45,3 +45,17 @@ def test_permuted_copies_are_scored_by_many_tasks(spark):
     found = {r.feature: r for r in permutation_importance(Model(), rows.coalesce(1), ["a", "b"], "y", "k", repeats=3).collect()}
     assert seen[-1] == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert found["a"].rank == 1 and found["a"].importance > 0.3 and found["b"].importance == 0
+
+
+def test_features_are_computed_once_for_all_folds(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(value: int) -> float:
+        computed.add(1)
+        return float(value % 7)
+
+    feature = F.udf(counted, "double").asNondeterministic()
+    clients = spark.range(300).select(F.col("id").alias("client_id"), feature("id").alias("x"))
+    target = spark.range(300).select(F.col("id").alias("client_id"), (F.col("id") % 7 > 3).cast("int").alias("target"))
+    assert unseen_probabilities(clients, target).count() == 300
+    assert computed.value == 300
