@@ -59,3 +59,20 @@ def test_features_are_computed_once_for_all_folds(spark):
     target = spark.range(300).select(F.col("id").alias("client_id"), (F.col("id") % 7 > 3).cast("int").alias("target"))
     assert unseen_probabilities(clients, target).count() == 300
     assert computed.value == 300
+
+
+def test_search_runs_certain_trials_side_by_side():
+    space = {"x": ("float", 0.0, 1.0)}
+    alone = random_search(space, lambda s: -s["x"], trials=9, patience=2, seed=3)
+    both = threading.Barrier(2)
+    waited = []
+
+    def score(settings: dict) -> float:
+        if len(waited) < 2:
+            waited.append(1)
+            both.wait(timeout=20)
+        return -settings["x"]
+
+    found = random_search(space, score, trials=9, patience=2, seed=3, at_once=2)
+    assert [t["x"] for t in found.trials] == [t["x"] for t in alone.trials]
+    assert (found.best_params, found.best_score) == (alone.best_params, alone.best_score)
