@@ -9,8 +9,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloop.ml.models import (CLASSIFIERS, bundle_exists, feature_stages, load_bundle, log_run, positive_probability,
-                               save_bundle, should_promote)
+from tabloop.ml.models import (CLASSIFIERS, bundle_exists, feature_stages, load_bundle, log_run, packed,
+                               positive_probability, save_bundle, should_promote)
 from tabloop.ml.stages import RobustMinMaxScaler
 from tabloop.operators.metrics import choose_threshold, confusion_report, threshold_sweep
 from tabloop.operators.sampling import stratified_split_folds
@@ -52,7 +52,7 @@ def train_heart_risk(patients: DataFrame, bundle_path: str, run_log: str, settin
     spark = patients.sparkSession
     rows = training_rows(patients)
     split = stratified_split_folds(rows, "id", LABEL, test_size=0.25, k=settings["folds"], seed=settings["seed"])
-    split = split.cache()
+    split = packed(split)
     train = split.filter("split = 'train'")
     holdout = split.filter("split = 'holdout'")
     scored_folds = None
@@ -90,14 +90,14 @@ def heart_risk_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_heart_risk(patients, heart_bundle_path(spark), shared_path(spark, "runs", "heart_risk"))
 
 
-def score_patients(spark: SparkSession, patients: DataFrame, bundle_path: str) -> DataFrame:
-    """Valid unlabelled patients scored with the stored bundle: id, prediction, probability."""
+def score_patients(spark: SparkSession, patients: DataFrame, bundle_path: str, keep: list[str] | None = None) -> DataFrame:
+    """Valid unlabelled patients scored with the stored bundle: id, prediction, probability and the columns to ``keep``."""
     model, meta = load_bundle(spark, bundle_path)
     rows = derived_features(validate(patients).filter("is_valid").filter(F.col(LABEL).isNull())
                             .drop("violations", "is_valid"))
     scored = positive_probability(model.transform(rows))
     return scored.select("id", (F.col("probability") >= F.lit(meta["threshold"])).cast("int").alias("prediction"),
-                         "probability")
+                         "probability", *(keep or []))
 
 
 def write_predictions(df: DataFrame, out_dir: str) -> dict:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloop.plans.heart import LABEL, validate
+from tabloop.plans.heart import validate
 from tabloop.plans.heart_models import score_patients
 from tabloop.sources.tables import SCHEMAS
 
@@ -33,10 +33,9 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, bundle_pat
     checked.filter("not is_valid").select("id", "violations", "source_file") \
         .write.mode("overwrite").parquet(f"{output_dir}/quarantine/{part}")
     valid = checked.filter("is_valid").drop("violations", "is_valid")
-    scored = score_patients(spark, valid.drop("source_file"), bundle_path)
-    files = valid.filter(F.col(LABEL).isNull()).select("id", "source_file")
-    scored.write.mode("overwrite").parquet(f"{output_dir}/results/{part}")
-    scored.join(files, "id").groupBy("source_file", "prediction").agg(F.count(F.lit(1)).alias("patients")) \
+    scored = score_patients(spark, valid, bundle_path, keep=["source_file"])
+    scored.drop("source_file").write.mode("overwrite").parquet(f"{output_dir}/results/{part}")
+    scored.groupBy("source_file", "prediction").agg(F.count(F.lit(1)).alias("patients")) \
         .write.mode("overwrite").parquet(f"{output_dir}/summary/{part}")
     checked.unpersist()
 

@@ -16,6 +16,20 @@ from tabloop.streaming import scoring
 from tabloop.streaming.rollup import process_batch, read_rollup
 
 
+def test_patient_in_two_files_counts_once_in_each(spark, tmp_path, monkeypatch):
+    class Model:
+        def transform(self, rows):
+            return rows.withColumn("probability", array_to_vector(F.array(F.lit(0.25), F.lit(0.75))))
+
+    monkeypatch.setattr(heart_models, "load_bundle", lambda *_: (Model(), {"threshold": 0.5}))
+    names = [f.name for f in SCHEMAS["patients"].fields]
+    patients = spark.createDataFrame([tuple(7 if name == "id" else None for name in names)], SCHEMAS["patients"])
+    batch = patients.withColumn("source_file", F.explode(F.array(F.lit("a.csv"), F.lit("b.csv"))))
+    scoring.score_batch(spark, batch, 0, "", str(tmp_path))
+    found = spark.read.parquet(f"{tmp_path}/summary/batch_id=0").orderBy("source_file").collect()
+    assert [(r.source_file, r.prediction, r.patients) for r in found] == [("a.csv", 1, 1), ("b.csv", 1, 1)]
+
+
 def test_rollup_reads_only_touched_months(spark, tmp_path):
     store, out = f"{tmp_path}/store", f"{tmp_path}/out"
 
