@@ -71,7 +71,7 @@ def test_features_are_computed_once_for_all_folds(spark):
     feature = F.udf(counted, "double").asNondeterministic()
     clients = spark.range(300).select(F.col("id").alias("client_id"), feature("id").alias("x"))
     target = spark.range(300).select(F.col("id").alias("client_id"), (F.col("id") % 7 > 3).cast("int").alias("target"))
-    assert unseen_probabilities(clients, target).count() == 300
+    assert len(unseen_probabilities(clients, target).collect()) == 300
     assert computed.value == 300
 
 
